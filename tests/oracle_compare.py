@@ -27,7 +27,7 @@ def norm(value):
     if isinstance(value, (bytes, bytearray, memoryview)):
         return "0x" + bytes(value).hex()
     if isinstance(value, decimal.Decimal):
-        return format(value.normalize(), "f") if value == value.to_integral() or True else str(value)
+        return format(value.normalize(), "f")
     if isinstance(value, float):
         return round(value, 9)
     if isinstance(value, bool):
@@ -40,11 +40,26 @@ def norm(value):
 
 
 def rows_of_spark(df) -> tuple[list[str], list[tuple]]:
-    return df.columns, [tuple(norm(v) for v in r) for r in df.collect()]
+    """Rows of a Spark result; binary values become their length and SHA-256
+    inside Spark, so large payloads never reach the test process."""
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+
+    cols = [F.when(F.col(f.name).isNotNull(), F.concat_ws(":", F.octet_length(f.name).cast("string"),
+                                                          F.sha2(F.col(f.name), 256))).alias(f.name)
+            if isinstance(f.dataType, T.BinaryType) else F.col(f.name) for f in df.schema.fields]
+    return df.columns, [tuple(norm(v) for v in r) for r in df.select(*cols).collect()]
 
 
 def rows_of_duck(con, sql: str) -> tuple[list[str], list[tuple]]:
-    cur = con.execute(sql)
+    """Rows of a DuckDB result, binary values as length and SHA-256."""
+    body = sql.strip().rstrip(";")
+    described = con.execute(f"DESCRIBE {body}").fetchall()
+    select = ", ".join(
+        f"CASE WHEN \"{name}\" IS NULL THEN NULL ELSE octet_length(\"{name}\")::VARCHAR || ':' || "
+        f"sha256(\"{name}\") END AS \"{name}\"" if ctype == "BLOB" else f"\"{name}\""
+        for name, ctype, *_ in described)
+    cur = con.execute(f"SELECT {select} FROM ({body})")
     cols = [d[0] for d in cur.description]
     return cols, [tuple(norm(v) for v in r) for r in cur.fetchall()]
 
