@@ -176,3 +176,19 @@ def update_from(df: DataFrame, source: DataFrame, where: Column,
         target: F.when(cond, F.col(f"__src_{source_col}").cast(df.schema[target].dataType)).otherwise(F.col(target))
         for target, source_col in assignments.items()})
     return out.select(*df.columns), True
+
+
+def drop_table(spark: SparkSession, name: str) -> None:
+    """Drop catalog table ``name`` if it exists (its files at an external
+    location stay in place)."""
+    spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
+
+
+def reload_table(spark: SparkSession, name: str, df: DataFrame, schema: T.StructType, path: str,
+                 recreate: bool = False, defaults: dict[str, str] | None = None) -> None:
+    """Replace all rows of ``name`` with ``df``: rebuild the definition first
+    when ``recreate`` (or when the table does not exist), else keep it and
+    overwrite the rows. Never appends to old rows."""
+    if recreate or not spark.catalog.tableExists(name):
+        create_table(spark, name, schema, path, defaults=defaults, replace=True)
+    insert_select(spark, name, df.select(*schema.names), overwrite=True)

@@ -18,7 +18,7 @@ from spillway.functions.text import datediff_ms, format_ms
 from spillway.operators.keys import fits, repeated_keys
 from spillway.operators.offload import offload
 from spillway.operators.placement import CUSTOMERS
-from spillway.operators.tables import create_table, insert_select
+from spillway.operators.tables import create_table, insert_select, reload_table
 from spillway.plans.common import CUSTOMER_KEY, customers, customers_split
 from spillway.session import new_run_dir, path_exists
 from spillway.sources import read_table
@@ -91,12 +91,19 @@ def _now() -> dt.datetime:
     return dt.datetime.now()
 
 
-def load_target(spark: SparkSession, table: str, path: str, rows: DataFrame, recreate: bool) -> None:
-    """Empty the target table (drop and recreate, or truncate) and load ``rows``."""
-    exists = spark.catalog.tableExists(table)
-    if recreate or not exists:
-        create_table(spark, table, CUSTOMERS_SCHEMA, path, replace=True)
-    insert_select(spark, table, rows.select(*CUSTOMERS_SCHEMA.names), overwrite=True)
+def library_value(library: DataFrame, library_id: int, column: str = "blob_binary") -> DataFrame:
+    """One payload of the library by id: a one-row (or empty) DataFrame."""
+    return library.where(F.col("id") == F.lit(library_id)).select(column)
+
+
+def payload_lookup(spark: SparkSession, data_dir: str, library_id: int = 1) -> DataFrame:
+    """The library entry ``library_id``: id, name, picture and string with
+    their sizes and SHA-256 digests."""
+    lib = read_table(spark, data_dir, "blob_library").where(F.col("id") == F.lit(library_id))
+    return lib.select("id", "name", "blob_binary", "blob_string",
+                      F.octet_length("blob_binary").cast("bigint").alias("binary_bytes"),
+                      F.sha2("blob_binary", 256).alias("binary_sha256"),
+                      F.octet_length("blob_string").cast("bigint").alias("string_bytes"))
 
 
 def customer_payload_load(spark: SparkSession, data_dir: str, name: str = "customer_payload_load", n: int = 0,
@@ -114,8 +121,8 @@ def customer_payload_load(spark: SparkSession, data_dir: str, name: str = "custo
         seed_run_log(spark, data_dir, log_path)
     rows, n = rows_to_load(spark, data_dir, n)
     start = _now()
-    load_target(spark, table, f"{out_dir}/target", with_picture(rows, read_table(spark, data_dir, "blob_library"),
-                                                                  picture_id(small)), recreate != 0)
+    loaded = with_picture(rows, read_table(spark, data_dir, "blob_library"), picture_id(small))
+    reload_table(spark, table, loaded, CUSTOMERS_SCHEMA, f"{out_dir}/target", recreate=recreate != 0)
     end = _now()
     _check_unique(spark.table(table), table)
     record_run(spark, log_path, name, n, start, end)
