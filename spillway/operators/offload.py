@@ -1,9 +1,12 @@
 """Move values that do not fit their row into a chunked side table, and back.
 
 ``offload`` splits a keyed table into a *base* table, which holds NULL where
-a value moved (or drops a forced column entirely), and a *side* table of
+a value moved (or drops a forced column entirely) and lists the moved columns
+of each row in ``moved_columns``, and a *side* table of
 ``(key..., column_name, placement, seq, total_bytes, data)`` rows, one per
-chunk of each moved value. ``rehydrate`` joins them back byte for byte.
+chunk of each moved value. ``rehydrate`` joins them back byte for byte; only
+base rows that list a moved column take part in that join, so rows that kept
+all their values - nearly all of them - are never shuffled.
 
 Both tables are plain DataFrames; writing them to separate paths keeps large
 payloads out of scans that do not ask for them.
@@ -25,6 +28,7 @@ from spillway.operators.placement import (
 )
 
 SIDE_COLUMNS = ["column_name", "placement", "seq", "total_bytes", "data"]
+MOVED = "moved_columns"
 
 
 def _moved(name: str):
@@ -58,7 +62,8 @@ def offload(df: DataFrame, layout: RowLayout, limit: int = ROW_LIMIT, chunk_size
                              .otherwise(F.col(name)).alias(name))
         else:
             base_cols.append(F.col(name))
-    base = placed.select(*base_cols)
+    moved_list = F.filter(F.array(*[F.when(_moved(n), F.lit(n)) for n in variable]), lambda x: x.isNotNull())
+    base = placed.select(*base_cols, moved_list.alias(MOVED))
 
     entries = [
         F.when(_moved(name), F.struct(F.lit(name).alias("column_name"),
@@ -89,8 +94,19 @@ def rehydrate(base: DataFrame, side: DataFrame, layout: RowLayout, schema: T.Str
     wanted = [c for c in (columns or [f.name for f in schema.fields]) if c not in key]
     may_move = [c for c in wanted if c in layout.variable]
     if not may_move:
-        return base.select(*key, *wanted)
-
+        return base.select(*key, *[F.col(c) if c in base.columns else F.lit(None).cast(schema[c].dataType).alias(c)
+                                   for c in wanted])
+    if MOVED in base.columns:
+        touched = F.arrays_overlap(F.col(MOVED), F.array(*[F.lit(c) for c in may_move]))
+        whole = base.where(~touched).select(
+            *key, *[F.col(c) if c in base.columns else F.lit(None).cast(schema[c].dataType).alias(c) for c in wanted])
+        return whole.unionByName(_join_side(base.where(touched), side, key, wanted, may_move, schema, check))
+    return _join_side(base, side, key, wanted, may_move, schema, check)
+
+
+def _join_side(base: DataFrame, side: DataFrame, key: list[str], wanted: list[str], may_move: list[str],
+               schema: T.StructType, check: bool) -> DataFrame:
+    """Left join ``base`` to the values reassembled from ``side`` per key."""
     chunks = side.where(F.col("column_name").isin(may_move))
     aggs = []
     for name in may_move:

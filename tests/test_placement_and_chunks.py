@@ -113,8 +113,20 @@ def test_rehydrate_skips_side_table_for_unmoved_columns(spark):
     assert "Join" not in plan._jdf.queryExecution().optimizedPlan().toString()
 
 
-texts = st.one_of(st.none(), st.text(max_size=3000), st.text(alphabet="ab€", min_size=2600, max_size=5000))
-blobs = st.one_of(st.none(), st.binary(max_size=20_000))
+def long_text(pair):
+    letters, n = pair
+    return "".join(letters[i % len(letters)] for i in range(n))
+
+
+def pattern_bytes(pair):
+    step, n = pair
+    return bytes((i * step) % 251 for i in range(n))
+
+
+texts = st.one_of(st.none(), st.text(max_size=40),
+                  st.tuples(st.sampled_from(["ab", "é€x", "z"]), st.integers(0, 9000)).map(long_text))
+blobs = st.one_of(st.none(), st.binary(max_size=16),
+                  st.tuples(st.integers(1, 250), st.integers(0, 20_000)).map(pattern_bytes))
 
 
 @settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
