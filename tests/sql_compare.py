@@ -1,4 +1,4 @@
-"""Helpers to compare a Spark job's rows with reference SQL run by DuckDB."""
+"""Helpers to compare a Spark job's rows with expected-result SQL run by DuckDB."""
 
 from __future__ import annotations
 
