@@ -63,3 +63,17 @@ def wide_row_insert_check(spark: SparkSession, data_dir: str, limit: int = ROW_L
     placed = with_placement(read_table(spark, data_dir, "wide_rows"), WIDE_ROWS, limit)
     return placed.select("id", "width", F.col(placement_col("c1")).alias("c1_placement"),
                          F.col(placement_col("c2")).alias("c2_placement"))
+
+
+def row_width_histogram(spark: SparkSession, data_dir: str, band_bytes: int = 1000,
+                        limit: int = ROW_LIMIT) -> DataFrame:
+    """Customer rows per width band of ``band_bytes``, with how many of them
+    exceed ``limit``: how close the table sits to the row size limit."""
+    width = row_width(CUSTOMERS)
+    band = (F.floor(width / F.lit(band_bytes)) * F.lit(band_bytes)).cast("bigint")
+    return (clean_customers(spark, data_dir)
+            .select(band.alias("band_start"), (width > F.lit(limit)).alias("over"))
+            .groupBy("band_start")
+            .agg(F.count(F.lit(1)).alias("rows"), F.count(F.when(F.col("over"), F.lit(1))).alias("over_limit_rows"))
+            .select("band_start", (F.col("band_start") + F.lit(band_bytes - 1)).alias("band_end"), "rows",
+                    "over_limit_rows"))

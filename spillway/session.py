@@ -18,9 +18,24 @@ DEFAULT_CONF = {
     # Large payload columns: keep vectorised reader batches small so one batch
     # of 500 KB pictures does not need gigabytes of heap.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
+# Rows per vectorised Parquet reader batch when tables carry large binary
+# values: 512 rows of 500 KB pictures are 256 MB, where the default 4,096
+# rows would need 2 GB of heap per reading task.
+PAYLOAD_READER_BATCH_ROWS = 512
+
+
+def limit_reader_batch(spark: SparkSession, rows: int = PAYLOAD_READER_BATCH_ROWS) -> None:
+    """Lower the session's Parquet reader batch to ``rows`` if it is larger."""
+    key = "spark.sql.parquet.columnarReaderBatchSize"
+    if int(spark.conf.get(key, "4096")) > rows:
+        spark.conf.set(key, str(rows))
+
+
 def build_session(app_name: str = "spillway", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Return a session with the library's settings applied on top of ``conf``."""
@@ -55,7 +70,12 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def new_run_dir(spark: SparkSession, label: str) -> str:
-    """A folder path under the shared folder that no earlier run used."""
+    """A folder path under the shared folder that no earlier run used.
+
+    Jobs that write take one; their outputs may hold large payloads, so the
+    reader batch is limited as well.
+    """
+    limit_reader_batch(spark)
     return f"{shared_dir(spark)}/spillway/{label}-{uuid.uuid4().hex[:12]}"
 
 

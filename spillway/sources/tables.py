@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from spillway.session import limit_reader_batch
+
 CUSTOMERS_SCHEMA = T.StructType([
     T.StructField("c_custkey", T.LongType()),
     T.StructField("c_mktsegment", T.StringType()),
@@ -103,6 +105,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
+        if any(isinstance(f.dataType, T.BinaryType) for f in SCHEMAS[name].fields):
+            limit_reader_batch(spark)
     return reader.parquet(table_path(data_dir, name))
 
 
