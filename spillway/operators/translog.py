@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spillway.operators.keys import sized_broadcast
+from spillway.operators.keys import sized_broadcast, split_repeats
 
 LSN_PATTERN = r"^[0-9A-Fa-f]{8}:[0-9A-Fa-f]{8}:[0-9A-Fa-f]{4}$"
 LOB_CONTEXTS = ("LCX_TEXT_MIX", "LCX_TEXT_TREE")
@@ -74,8 +74,6 @@ def split_log_export(log: DataFrame) -> tuple[DataFrame, DataFrame]:
     repeats count once; an LSN held by two differing valid rows quarantines
     all its rows. The quarantine carries a ``reason``.
     """
-    from spillway.operators.keys import split_repeats
-
     valid = (F.coalesce(F.col("current_lsn").rlike(LSN_PATTERN), F.lit(False))
              & F.col("operation").isNotNull() & F.col("context").isNotNull()
              & F.col("transaction_id").isNotNull()

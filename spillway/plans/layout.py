@@ -4,7 +4,6 @@ row addresses and per-file reports."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from spillway.operators import layout
 from spillway.operators.offload import offload

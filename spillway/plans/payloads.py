@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spillway.operators.chunks import chunk_faults, explode_chunks
 from spillway.operators.offload import offload, rehydrate
-from spillway.operators.placement import CHUNK_BYTES, CUSTOMERS, ROW_LIMIT
+from spillway.operators.placement import CHUNK_BYTES, CUSTOMERS, ROW_LIMIT, with_placement
 from spillway.operators.reports import footprint_by_class, footprint_in_row
 from spillway.plans.common import CUSTOMER_KEY, clean_customers
 from spillway.session import new_run_dir
@@ -46,7 +46,6 @@ def wide_column_offload(spark: SparkSession, data_dir: str, limit: int = ROW_LIM
     df = clean_customers(spark, data_dir)
     base, side = offload(df, CUSTOMERS, limit, movable=TEXT_COLUMNS)
     write_offload(base, side, f"{out_dir}/base", f"{out_dir}/side")
-    from spillway.operators.placement import with_placement
     still_over = (with_placement(df, CUSTOMERS, limit, movable=TEXT_COLUMNS)
                   .where(F.col("over_limit_after")).select(CUSTOMER_KEY, "width", "width_after"))
     still_over.write.parquet(f"{out_dir}/still_over_limit")
@@ -90,12 +89,16 @@ def offload_rehydrate_roundtrip(spark: SparkSession, data_dir: str, out_dir: str
     restored = rehydrate(base, side, CUSTOMERS, CUSTOMERS_SCHEMA)
     columns = [c for c in CUSTOMERS.names if c != CUSTOMER_KEY]
 
-    def totals(df: DataFrame, tag: str) -> DataFrame:
+    def per_column(df: DataFrame, tag: str) -> DataFrame:
+        # One partially aggregated pass, then one row per column.
         aggs = []
         for c in columns:
-            aggs += [F.count(F.col(c)).alias(f"{tag}_values_{c}"),
-                     F.coalesce(F.sum(_value_bytes(c)), F.lit(0)).cast("bigint").alias(f"{tag}_bytes_{c}")]
-        return df.agg(*aggs)
+            aggs += [F.count(F.col(c)).alias(f"v_{c}"),
+                     F.coalesce(F.sum(_value_bytes(c)), F.lit(0)).cast("bigint").alias(f"b_{c}")]
+        args = [F.lit(len(columns))]
+        for c in columns:
+            args += [F.lit(c), F.col(f"v_{c}"), F.col(f"b_{c}")]
+        return df.agg(*aggs).select(F.stack(*args).alias("column_name", f"values_{tag}", f"bytes_{tag}"))
 
     # Compare restored values with the originals by fingerprint so the join
     # shuffles fixed-size digests rather than payloads.
@@ -105,16 +108,18 @@ def offload_rehydrate_roundtrip(spark: SparkSession, data_dir: str, out_dir: str
                                          for c in columns])
 
     j = prints(original, "i").join(prints(restored, "o"), CUSTOMER_KEY, "full_outer")
-    mism = j.agg(*[F.count(F.when(~F.col(f"i_{c}").eqNullSafe(F.col(f"o_{c}")), F.lit(1))).alias(f"m_{c}")
-                   for c in columns])
+    counts = j.agg(*[F.count(F.when(~F.col(f"i_{c}").eqNullSafe(F.col(f"o_{c}")), F.lit(1))).alias(f"m_{c}")
+                     for c in columns])
+    stack_args = [F.lit(len(columns))]
+    for c in columns:
+        stack_args += [F.lit(c), F.col(f"m_{c}")]
+    mismatches = counts.select(F.stack(*stack_args).alias("column_name", "mismatches"))
     moved = side.where(F.col("seq") == 1).groupBy("column_name").agg(F.count(F.lit(1)).alias("moved"))
-    t_in, t_out = totals(original, "i").first(), totals(restored, "o").first()
-    m = mism.first()
-    moved_by = {r["column_name"]: r["moved"] for r in moved.collect()}
-    rows = [(c, t_in[f"i_values_{c}"], t_in[f"i_bytes_{c}"], t_out[f"o_values_{c}"], t_out[f"o_bytes_{c}"],
-             moved_by.get(c, 0), m[f"m_{c}"]) for c in columns]
-    return spark.createDataFrame(rows, "column_name string, values_in bigint, bytes_in bigint, values_out bigint, "
-                                       "bytes_out bigint, moved bigint, mismatches bigint")
+    return (per_column(original, "in").join(per_column(restored, "out"), "column_name")
+            .join(moved, "column_name", "left").join(mismatches, "column_name")
+            .select("column_name", "values_in", "bytes_in", "values_out", "bytes_out",
+                    F.coalesce(F.col("moved"), F.lit(0)).cast("bigint").alias("moved"),
+                    F.col("mismatches").cast("bigint").alias("mismatches")))
 
 
 def chunk_integrity(side: DataFrame, size: int = CHUNK_BYTES) -> DataFrame:
