@@ -19,14 +19,20 @@ def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def new_version_path(path: str) -> str:
+    """A fresh folder under ``path`` for one version of a table's files."""
+    return f"{path.rstrip('/')}/v-{uuid.uuid4().hex[:12]}"
+
+
 def create_table(spark: SparkSession, name: str, schema: T.StructType, path: str,
                  defaults: dict[str, str] | None = None, replace: bool = True) -> str:
-    """Create an empty Parquet catalog table ``name`` at ``path``.
+    """Create an empty Parquet catalog table ``name`` in a new version folder
+    under ``path``.
 
     ``defaults`` maps a column to a SQL literal (for example ``"X'00'"``); an
     insert that leaves the column out of its column list stores that value.
-    An existing table of the same name is dropped first when ``replace``.
-    Returns the table name.
+    An existing table of the same name is dropped first when ``replace``
+    (dropping a table with a location keeps its files). Returns the name.
     """
     defaults = defaults or {}
     cols = []
@@ -37,12 +43,12 @@ def create_table(spark: SparkSession, name: str, schema: T.StructType, path: str
         cols.append(col)
     if replace:
         spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
-    spark.sql(f"CREATE TABLE {_quote(name)} ({', '.join(cols)}) USING parquet LOCATION '{path}'")
+    location = new_version_path(path)
+    spark.sql(f"CREATE TABLE {_quote(name)} ({', '.join(cols)}) USING parquet LOCATION '{location}'")
     return name
 
 
-def insert_select(spark: SparkSession, table: str, df: DataFrame, columns: list[str] | None = None,
-                  overwrite: bool = False) -> None:
+def insert_select(spark: SparkSession, table: str, df: DataFrame, columns: list[str] | None = None) -> None:
     """Append ``df`` to catalog table ``table`` by column list, in one write.
 
     Columns of the table missing from ``columns`` take their declared default
@@ -54,8 +60,7 @@ def insert_select(spark: SparkSession, table: str, df: DataFrame, columns: list[
     try:
         target = _quote(table) + (f" ({', '.join(_quote(c) for c in columns)})" if columns else "")
         select = ", ".join(_quote(c) for c in (columns or df.columns))
-        mode = "OVERWRITE" if overwrite else "INTO"
-        spark.sql(f"INSERT {mode} {target} SELECT {select} FROM {_quote(view)}")
+        spark.sql(f"INSERT INTO {target} SELECT {select} FROM {_quote(view)}")
     finally:
         spark.catalog.dropTempView(view)
 
@@ -186,9 +191,17 @@ def drop_table(spark: SparkSession, name: str) -> None:
 
 def reload_table(spark: SparkSession, name: str, df: DataFrame, schema: T.StructType, path: str,
                  recreate: bool = False, defaults: dict[str, str] | None = None) -> None:
-    """Replace all rows of ``name`` with ``df``: rebuild the definition first
-    when ``recreate`` (or when the table does not exist), else keep it and
-    overwrite the rows. Never appends to old rows."""
+    """Replace all rows of ``name`` with ``df``, never appending to old rows.
+
+    With ``recreate`` (or when the table does not exist) the definition is
+    rebuilt; otherwise it is kept and the table is emptied by pointing it at
+    a new, empty version folder under ``path``. Either way the previous
+    version's files stay where they were, readable until they are cleaned up
+    by whoever owns them.
+    """
     if recreate or not spark.catalog.tableExists(name):
         create_table(spark, name, schema, path, defaults=defaults, replace=True)
-    insert_select(spark, name, df.select(*schema.names), overwrite=True)
+    else:
+        spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION '{new_version_path(path)}'")
+        spark.catalog.refreshTable(name)
+    insert_select(spark, name, df.select(*schema.names))

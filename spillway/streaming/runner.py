@@ -2,9 +2,10 @@
 
 Append-mode results go to a Parquet file sink, whose commit log makes each
 micro-batch's files visible exactly once. Whole-table results (complete or
-update mode) go through ``foreachBatch``: each epoch is written to its own
-``epoch=N`` folder with overwrite, so replaying an epoch after a failure
-rewrites the same folder instead of adding to it.
+update mode) go through ``foreachBatch``: each epoch is written to a new
+``epoch=N/attempt=<id>`` folder. A replayed epoch computes the same rows from
+the same checkpointed state, so readers take any committed attempt of an
+epoch, and nothing written earlier is ever deleted.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from spillway.session import list_subdirs
+from spillway.session import list_subdirs, path_exists
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -50,7 +51,7 @@ def start_snapshots(df: DataFrame, sink: str, checkpoint: str, mode: str = "comp
     use_rocksdb_state(df.sparkSession)
 
     def write_epoch(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink}/epoch={epoch_id}")
+        batch.write.parquet(f"{sink}/epoch={epoch_id}/attempt={uuid.uuid4().hex[:12]}")
 
     writer = (df.writeStream.outputMode(mode).foreachBatch(write_epoch)
               .option("checkpointLocation", checkpoint))
@@ -59,18 +60,29 @@ def start_snapshots(df: DataFrame, sink: str, checkpoint: str, mode: str = "comp
     return _trigger(writer, latency, available_now).start()
 
 
+def _committed_attempt(spark: SparkSession, epoch_dir: str) -> str | None:
+    for attempt in list_subdirs(spark, epoch_dir):
+        if attempt.startswith("attempt=") and path_exists(spark, f"{epoch_dir}/{attempt}/_SUCCESS"):
+            return f"{epoch_dir}/{attempt}"
+    return None
+
+
 def latest_snapshot(spark: SparkSession, sink: str) -> DataFrame:
-    """The output of the newest epoch written to ``sink`` (complete mode:
-    the whole current result). Only that epoch's folder is read."""
-    epochs = [int(d.split("=", 1)[1]) for d in list_subdirs(spark, sink) if d.startswith("epoch=")]
-    if not epochs:
-        raise ValueError(f"no epoch written under {sink}")
-    return spark.read.parquet(f"{sink}/epoch={max(epochs)}")
+    """The output of the newest committed epoch under ``sink`` (complete
+    mode: the whole current result). Only one attempt folder is read."""
+    epochs = sorted((int(d.split("=", 1)[1]) for d in list_subdirs(spark, sink) if d.startswith("epoch=")),
+                    reverse=True)
+    for epoch in epochs:
+        attempt = _committed_attempt(spark, f"{sink}/epoch={epoch}")
+        if attempt:
+            return spark.read.parquet(attempt)
+    raise ValueError(f"no committed epoch under {sink}")
 
 
 def all_snapshots(spark: SparkSession, sink: str) -> DataFrame:
-    """Every epoch written to ``sink`` with an ``epoch`` column (update mode:
-    all changed rows over time)."""
+    """Every committed epoch written to ``sink``, with ``epoch`` and
+    ``attempt`` columns (update mode: all changed rows over time; a replayed
+    epoch appears once per attempt with the same rows)."""
     return spark.read.parquet(sink)
 
 

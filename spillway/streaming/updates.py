@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from spillway.operators.keys import sized_broadcast
 from spillway.operators.updates import UpdateSpec, apply_winners, update_reasons
-from spillway.streaming.runner import start_append, start_snapshots
+from spillway.streaming.runner import all_snapshots, start_append, start_snapshots
 
 
 def start_update_stream(updates: DataFrame, quarantined_keys: DataFrame, spec: UpdateSpec, out_dir: str,
@@ -47,7 +47,7 @@ def current_table(spark: SparkSession, base: DataFrame, out_dir: str, spec: Upda
     Later epochs hold newer maxima, so the maximum over all written epochs is
     the current winner per key and column.
     """
-    written = spark.read.parquet(f"{out_dir}/winners")
+    written = all_snapshots(spark, f"{out_dir}/winners")
     per_column = written.groupBy(spec.key, "column_name").agg(F.max("win").alias("win"))
     aggs = []
     for col, field in spec.columns.items():

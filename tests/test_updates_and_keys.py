@@ -9,7 +9,15 @@ from pyspark.sql import functions as F
 
 from spillway.operators.constraints import ColumnRule
 from spillway.operators.keys import key_violations, split_repeats
-from spillway.operators.tables import update_from, update_where, with_defaults, with_identity
+from spillway.operators.tables import (
+    create_table,
+    insert_select,
+    reload_table,
+    update_from,
+    update_where,
+    with_defaults,
+    with_identity,
+)
 from spillway.operators.updates import CUSTOMER_UPDATES, merge_updates
 from spillway.plans.validation import intake_split, intake_verdicts
 from spillway.sources.tables import CUSTOMER_UPDATES_SCHEMA, CUSTOMERS_SCHEMA
@@ -140,3 +148,17 @@ def test_identity_is_dense_and_continues(spark):
     assert got == [(10 + 5 * i, v) for i, v in enumerate(sorted(ids))]
     more = spark.createDataFrame([(2_000_000, "x")], "id long, v string")
     assert with_identity(more, "id", step=5, start_after=35).first()["new_id"] == 40
+
+
+def test_reload_empties_the_table_and_keeps_old_files(spark, scratch):
+    schema = spark.createDataFrame([], "k long, logo binary").schema
+    create_table(spark, "reload_probe", schema, f"{scratch}/t", defaults={"logo": "X'00'"})
+    insert_select(spark, "reload_probe", spark.createDataFrame([(1,), (2,)], "k long"), columns=["k"])
+    assert sorted(r["logo"] for r in spark.table("reload_probe").collect()) == [bytearray(b"\x00")] * 2
+    first_files = spark.table("reload_probe").inputFiles()
+    reload_table(spark, "reload_probe", spark.createDataFrame([(3, None)], schema), schema, f"{scratch}/t")
+    assert [(r["k"], r["logo"]) for r in spark.table("reload_probe").collect()] == [(3, None)]
+    assert spark.read.parquet(*first_files).count() == 2
+    reload_table(spark, "reload_probe", spark.createDataFrame([(4, None)], schema), schema, f"{scratch}/t",
+                 recreate=True)
+    assert [r["k"] for r in spark.table("reload_probe").collect()] == [4]
