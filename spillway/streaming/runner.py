@@ -61,6 +61,9 @@ def start_snapshots(df: DataFrame, sink: str, checkpoint: str, mode: str = "comp
 
 
 def _committed_attempt(spark: SparkSession, epoch_dir: str) -> str | None:
+    if path_exists(spark, f"{epoch_dir}/_SUCCESS"):
+        # An epoch written as a whole folder, without attempt folders.
+        return epoch_dir
     for attempt in list_subdirs(spark, epoch_dir):
         if attempt.startswith("attempt=") and path_exists(spark, f"{epoch_dir}/{attempt}/_SUCCESS"):
             return f"{epoch_dir}/{attempt}"
