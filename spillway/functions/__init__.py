@@ -7,6 +7,7 @@ from spillway.functions.text import (
     format_ms,
     left_chars,
     len_chars,
+    now,
     replicate,
     sha256_hex,
 )
@@ -17,6 +18,7 @@ __all__ = [
     "format_ms",
     "left_chars",
     "len_chars",
+    "now",
     "replicate",
     "sha256_hex",
     "value_bytes",

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spillway.operators.chunks import as_bytes, explode_chunks
+from spillway.operators.keys import sized_broadcast
 from spillway.operators.placement import (
     CHUNK_BYTES,
     ROW_LIMIT,
@@ -135,3 +136,20 @@ def _join_side(base: DataFrame, side: DataFrame, key: list[str], wanted: list[st
         present = F.col(f"{name}__chunks") > 0
         out.append(F.when(present, value).otherwise(base_value).alias(name))
     return joined.select(*key, *out)
+
+
+def set_payloads(side: DataFrame, updates: DataFrame, key: list[str], column: str, placement: str = "lob",
+                 chunk_size: int = CHUNK_BYTES) -> DataFrame:
+    """Replace the side-table value of ``column`` for the keys in ``updates``.
+
+    ``updates`` holds the key columns and ``value`` (binary; NULL removes the
+    value). The chunks of those keys are dropped and the new values' chunks
+    appended; the base table is not touched. The join that drops old chunks
+    is a broadcast anti join when the updated keys fit, else a shuffle join.
+    """
+    keys = sized_broadcast(updates.select(*key).distinct())
+    old = side.where(F.col("column_name") == F.lit(column))
+    kept = old.join(keys, key, "left_anti")
+    new = explode_chunks(updates.select(*key, "value"), "value", chunk_size).select(
+        *key, F.lit(column).alias("column_name"), F.lit(placement).alias("placement"), "seq", "total_bytes", "data")
+    return side.where(F.col("column_name") != F.lit(column)).unionByName(kept).unionByName(new)

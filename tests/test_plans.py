@@ -59,3 +59,35 @@ def test_covering_copy_is_ordered_by_nation_and_key(spark, data_root, scratch):
                        "c_nationkey", "c_custkey").orderBy("f", "i").collect()
     keys = [(r["c_nationkey"], r["c_custkey"]) for r in rows]
     assert keys == sorted(keys)
+
+
+def test_layout_reports_agree_with_the_table(spark, data_root):
+    data_dir = os.path.join(data_root, "odd")
+    total = scans.scan_with_payload(spark, data_dir).count()
+    located = layout.row_locator(spark, data_dir)
+    assert located.count() == total
+    assert located.select("file_name", "row_index").distinct().count() == total
+    first = located.orderBy("file_name", "row_index").first()
+    assert first["address"] == f"{first['file_name']}:{first['row_index']}"
+    assert layout.rows_per_file(spark, data_dir).agg(F.sum("rows")).first()[0] == total
+    fill = layout.file_fill_report(spark, data_dir, target_bytes=1_000_000).collect()
+    with_payload = [r for r in scans.scan_cost_report(spark, data_dir).collect() if r["column_set"] == "with_payload"]
+    assert sum(r["used_bytes"] for r in fill) == with_payload[0]["bytes"]
+    assert all(r["free_bytes"] == 1_000_000 - r["used_bytes"] for r in fill)
+
+
+def test_file_inventory_lists_base_and_side_files(spark, data_root, scratch):
+    files = layout.file_inventory(spark, os.path.join(data_root, "sf0.01"), out_dir=f"{scratch}/inv").collect()
+    assert {r["table_name"] for r in files} == {"base", "side"}
+    for r in files:
+        local = r["path"].replace("file:", "", 1)
+        assert os.path.getsize(local) == r["size_bytes"] > 0
+        assert r["storage_class"] == ("in_row" if r["table_name"] == "base" else "out_of_row")
+
+
+def test_layout_impact_flags_are_consistent(spark, data_root, scratch):
+    rows = updates.update_layout_impact(spark, os.path.join(data_root, "odd"), out_dir=f"{scratch}/impact").collect()
+    assert rows
+    for r in rows:
+        assert r["grew"] == (r["width_after"] > r["width_before"])
+        assert r["width_after"] != r["width_before"] or r["placement_changed"]
