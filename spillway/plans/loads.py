@@ -106,13 +106,15 @@ def payload_lookup(spark: SparkSession, data_dir: str, library_id: int = 1) -> D
                       F.octet_length("blob_string").cast("bigint").alias("string_bytes"))
 
 
-def customer_payload_load(spark: SparkSession, data_dir: str, name: str = "customer_payload_load", n: int = 0,
-                          small: int = 0, recreate: int = 1, out_dir: str | None = None,
-                          table: str | None = None) -> DataFrame:
+def load_customers_with_picture(spark: SparkSession, data_dir: str, name: str, n: int = 0, small: int = 0,
+                                recreate: int = 1, out_dir: str | None = None,
+                                table: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Load customers 1..n, each with the chosen library picture, into an
-    emptied keyed target; append the run to the run log. Returns the target.
+    emptied keyed target and record the run.
 
-    The run history is at ``<out_dir>/run_log`` (see :func:`run_report`).
+    Returns ``(target, history)``: the loaded table and the whole run
+    history ordered by id with formatted durations. The recorded row count is
+    the requested n (after the 0 rule), not the rows loaded.
     """
     out_dir = out_dir or new_run_dir(spark, "payload-load")
     table = table or f"customers_load_{uuid.uuid4().hex[:8]}"
@@ -126,7 +128,16 @@ def customer_payload_load(spark: SparkSession, data_dir: str, name: str = "custo
     end = _now()
     _check_unique(spark.table(table), table)
     record_run(spark, log_path, name, n, start, end)
-    return spark.table(table)
+    return spark.table(table), run_report(spark.read.schema(RUN_LOG_SCHEMA).parquet(log_path))
+
+
+def customer_payload_load(spark: SparkSession, data_dir: str, name: str = "customer_payload_load", n: int = 0,
+                          small: int = 0, recreate: int = 1, out_dir: str | None = None,
+                          table: str | None = None) -> DataFrame:
+    """Load customers 1..n with the chosen picture into an emptied keyed
+    target, record the run, and return the target (see
+    :func:`load_customers_with_picture` for the run history as well)."""
+    return load_customers_with_picture(spark, data_dir, name, n, small, recreate, out_dir, table)[0]
 
 
 def _check_unique(df: DataFrame, label: str) -> None:

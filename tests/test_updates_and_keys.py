@@ -162,3 +162,20 @@ def test_reload_empties_the_table_and_keeps_old_files(spark, scratch):
     reload_table(spark, "reload_probe", spark.createDataFrame([(4, None)], schema), schema, f"{scratch}/t",
                  recreate=True)
     assert [r["k"] for r in spark.table("reload_probe").collect()] == [4]
+
+
+def test_load_records_the_requested_rows_and_returns_history(spark, data_root, scratch):
+    from spillway.plans.loads import load_customers_with_picture
+
+    data_dir = f"{data_root}/sf0.001"
+    target, history = load_customers_with_picture(spark, data_dir, "probe load", n=20, small=1,
+                                                  out_dir=f"{scratch}/load")
+    assert target.where(~F.col("c_custkey").between(1, 20)).count() == 0
+    assert target.where(F.octet_length("c_companylogo") != 4582).count() == 0
+    runs = history.collect()
+    assert [r["id"] for r in runs] == sorted(r["id"] for r in runs)
+    assert runs[-1]["name"] == "probe load" and runs[-1]["num_of_rows"] == 20
+    again, history2 = load_customers_with_picture(spark, data_dir, "probe load", n=20, small=1,
+                                                  out_dir=f"{scratch}/load")
+    assert sorted(again.collect()) == sorted(target.collect())
+    assert len(history2.collect()) == len(runs) + 1
