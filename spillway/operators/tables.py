@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spillway.operators.keys import fits, repeated_keys
+from spillway.session import ensure_checkpoint_dir
 
 
 def _quote(name: str) -> str:
@@ -118,36 +119,41 @@ def write_keyed(df: DataFrame, path: str, key: str | list[str], mode: str = "err
 
 
 def with_identity(df: DataFrame, order_by: str, name: str = "new_id", seed: int = 1, step: int = 1,
-                  start_after: int | None = None, rows_per_bucket: int = 1_000_000) -> DataFrame:
+                  start_after: int | None = None, rows_per_partition: int = 1_000_000) -> DataFrame:
     """Number rows densely by ascending ``order_by`` (unique, non-NULL values).
 
     ``new_id = seed + (rank - 1) * step``; with ``start_after`` (the largest
     id already in the target) numbering continues at ``start_after + step``.
 
-    No global window: rows fall into value ranges of at most
-    ``rows_per_bucket`` distinct values, each range is counted, the ranges'
-    running offsets are computed on the small table of counts, and each row's
-    rank inside its range comes from a window partitioned by range.
+    No global window: the rows are range-partitioned on ``order_by`` into
+    partitions of about ``rows_per_partition`` rows (boundaries come from a
+    sample, so they balance however the values are spread), sorted inside each
+    partition, and tagged with ``monotonically_increasing_id`` (partition in
+    the upper bits, position in the lower 33). The tagged rows are
+    checkpointed to the shared folder so a recomputation cannot renumber
+    them; a running sum over the small table of per-partition counts gives
+    each partition's offset.
     """
+    spark = df.sparkSession
     first = seed if start_after is None else start_after + step
-    stats = df.agg(F.min(order_by).alias("lo"), F.max(order_by).alias("hi"),
-                   F.count(F.lit(1)).alias("n")).first()
-    if stats["n"] == 0:
+    n = df.count()
+    if n == 0:
         return df.select(F.lit(None).cast("bigint").alias(name), *df.columns).limit(0)
-    lo, hi, n = stats["lo"], stats["hi"], stats["n"]
-    buckets_wanted = max(1, -(-n // rows_per_bucket))
-    width = max(1, min(rows_per_bucket, -(-(hi - lo + 1) // buckets_wanted)))
-    bucket = F.floor((F.col(order_by) - F.lit(lo)) / F.lit(width)).cast("bigint")
-    tagged = df.withColumn("__bucket", bucket)
-    counts = tagged.groupBy("__bucket").agg(F.count(F.lit(1)).alias("__n"))
-    # One row per non-empty range; the running sum runs over this small table.
-    all_ranges = Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = F.sum("__n").over(all_ranges) - F.col("__n")
-    offsets = counts.withColumn("__offset", running).select("__bucket", "__offset")
+    ensure_checkpoint_dir(spark)
+    parts = max(1, -(-n // rows_per_partition))
+    tagged = (df.repartitionByRange(parts, order_by)
+              .sortWithinPartitions(order_by)
+              .withColumn("__mid", F.monotonically_increasing_id())
+              .withColumn("__part", F.shiftright(F.col("__mid"), 33))
+              .checkpoint())
+    counts = tagged.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
+    # One row per partition: the running sum runs over this small table.
+    before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    offsets = counts.withColumn("__offset", F.sum("__n").over(before) - F.col("__n")).select("__part", "__offset")
     offsets = F.broadcast(offsets) if fits(offsets) else offsets
-    rank = F.row_number().over(Window.partitionBy("__bucket").orderBy(order_by))
-    return (tagged.join(offsets, "__bucket")
-            .withColumn(name, (F.lit(first) + (F.col("__offset") + rank - 1) * F.lit(step)).cast("bigint"))
+    position = F.col("__mid").bitwiseAND(F.lit((1 << 33) - 1))
+    return (tagged.join(offsets, "__part")
+            .withColumn(name, (F.lit(first) + (F.col("__offset") + position) * F.lit(step)).cast("bigint"))
             .select(name, *df.columns))
 
 

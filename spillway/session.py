@@ -69,6 +69,14 @@ def shared_dir(spark: SparkSession) -> str:
     return folder
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint()`` write under the shared folder; return it."""
+    folder = shared_dir(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{folder}/rdd-checkpoints")
+    return folder
+
+
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A folder path under the shared folder that no earlier run used.
 

@@ -144,7 +144,7 @@ def test_defaults_apply_only_to_absent_columns(spark):
 def test_identity_is_dense_and_continues(spark):
     ids = [5, 1, 1000, 70, 3, 999_999]
     df = spark.createDataFrame([(i, str(i)) for i in ids], "id long, v string")
-    got = sorted((r["new_id"], r["id"]) for r in with_identity(df, "id", seed=10, step=5, rows_per_bucket=2).collect())
+    got = sorted((r["new_id"], r["id"]) for r in with_identity(df, "id", seed=10, step=5, rows_per_partition=2).collect())
     assert got == [(10 + 5 * i, v) for i, v in enumerate(sorted(ids))]
     more = spark.createDataFrame([(2_000_000, "x")], "id long, v string")
     assert with_identity(more, "id", step=5, start_after=35).first()["new_id"] == 40
@@ -179,3 +179,11 @@ def test_load_records_the_requested_rows_and_returns_history(spark, data_root, s
                                                   out_dir=f"{scratch}/load")
     assert sorted(again.collect()) == sorted(target.collect())
     assert len(history2.collect()) == len(runs) + 1
+
+
+def test_identity_over_many_partitions_matches_a_rank(spark):
+    rng = random.Random(3)
+    ids = rng.sample(range(-10**12, 10**12), 3000) + list(range(5000, 5200))   # sparse and dense ids
+    df = spark.createDataFrame([(i,) for i in ids], "id long")
+    got = {r["id"]: r["new_id"] for r in with_identity(df, "id", rows_per_partition=250).collect()}
+    assert got == {v: i + 1 for i, v in enumerate(sorted(ids))}
