@@ -5,7 +5,8 @@ from spillway.sources.tables import (
     read_stream,
     read_table,
     read_table_stream,
+    register_tables,
     table_path,
 )
 
-__all__ = ["SCHEMAS", "read_stream", "read_table", "read_table_stream", "table_path"]
+__all__ = ["SCHEMAS", "read_stream", "read_table", "read_table_stream", "register_tables", "table_path"]

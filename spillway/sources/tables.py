@@ -130,3 +130,12 @@ def read_table_stream(spark: SparkSession, data_dir: str, name: str,
     """Read table ``name`` under ``data_dir`` as a stream with its declared schema."""
     return read_stream(spark, data_dir, SCHEMAS[name], glob=f"{name}.parquet",
                        max_files_per_trigger=max_files_per_trigger)
+
+
+def register_tables(spark: SparkSession, data_dir: str, names: list[str] | None = None) -> list[str]:
+    """Register each declared table under ``data_dir`` as a temporary view of
+    its name, read with its declared schema, for use from Spark SQL."""
+    names = list(names or SCHEMAS)
+    for name in names:
+        read_table(spark, data_dir, name).createOrReplaceTempView(name)
+    return names
