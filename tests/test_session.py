@@ -30,3 +30,11 @@ def test_list_subdirs(spark, scratch):
     spark.range(3).write.parquet(f"{scratch}/t/epoch=2")
     assert list_subdirs(spark, f"{scratch}/t") == ["epoch=1", "epoch=2"]
     assert list_subdirs(spark, f"{scratch}/missing") == []
+
+
+def test_command_line_writes_a_job_result(spark, data_root, scratch):
+    from spillway.__main__ import jobs, main
+
+    assert {"placement_summary", "customer_update_merge", "page_write_histogram"} <= set(jobs())
+    main(["row_width_histogram", f"{data_root}/sf0.001", "--out", f"{scratch}/hist"])
+    assert spark.read.parquet(f"{scratch}/hist").count() > 0
