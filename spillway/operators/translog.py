@@ -26,15 +26,17 @@ def records_once(log: DataFrame) -> DataFrame:
     return log.dropDuplicates(["current_lsn"])
 
 
-def transaction_records(log: DataFrame, name: str, table_prefix: str | None = None) -> DataFrame:
+def transaction_records(log: DataFrame, name: str, table_prefix: str | None = None,
+                        ignore_case: bool = False) -> DataFrame:
     """Records written in the log blocks of the transactions named ``name``.
 
     Matching is by block, not by transaction id: records of other
     transactions in the same block are included, and the named transaction's
     records in other blocks are not. Bookkeeping records (context 'LCX_NULL',
     operation 'LOP_INSYSXACT') are left out. With ``table_prefix``, only
-    records whose allocation unit name starts with it (case matters). Ordered
-    by LSN.
+    records whose allocation unit name starts with it; case matters unless
+    ``ignore_case``, which compares under the UTF8_LCASE collation (so
+    'demo.Customers' matches the prefix 'demo.customers'). Ordered by LSN.
     """
     once = records_once(log)
     blocks = (once.where(F.col("transaction_name") == F.lit(name))
@@ -44,7 +46,11 @@ def transaction_records(log: DataFrame, name: str, table_prefix: str | None = No
             .join(sized_broadcast(blocks), "__block", "left_semi")
             .where((F.col("context") != "LCX_NULL") & (F.col("operation") != "LOP_INSYSXACT")))
     if table_prefix is not None:
-        kept = kept.where(F.col("alloc_unit_name").startswith(table_prefix))
+        unit = F.col("alloc_unit_name")
+        if ignore_case:
+            kept = kept.where(F.startswith(F.collate(unit, "UTF8_LCASE"), F.collate(F.lit(table_prefix), "UTF8_LCASE")))
+        else:
+            kept = kept.where(unit.startswith(table_prefix))
     return kept.select("current_lsn", "operation", "context", "log_record_length", "alloc_unit_name",
                        "page_id", "slot_id").orderBy("current_lsn")
 

@@ -9,10 +9,10 @@ from spillway.sources import read_table
 
 
 def transaction_log_inspection(spark: SparkSession, data_dir: str, name: str = "UpdateRecord",
-                               table_prefix: str | None = None) -> DataFrame:
+                               table_prefix: str | None = None, ignore_case: bool = False) -> DataFrame:
     """Log records in the blocks written by transactions named ``name``,
     optionally for one table prefix, in log order."""
-    return transaction_records(read_table(spark, data_dir, "log_records"), name, table_prefix)
+    return transaction_records(read_table(spark, data_dir, "log_records"), name, table_prefix, ignore_case)
 
 
 def transaction_log_volume(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -187,3 +187,27 @@ def test_identity_over_many_partitions_matches_a_rank(spark):
     df = spark.createDataFrame([(i,) for i in ids], "id long")
     got = {r["id"]: r["new_id"] for r in with_identity(df, "id", rows_per_partition=250).collect()}
     assert got == {v: i + 1 for i, v in enumerate(sorted(ids))}
+
+
+def test_transaction_records_by_block_and_prefix(spark):
+    from spillway.operators.translog import transaction_records
+    from spillway.sources.tables import LOG_RECORDS_SCHEMA
+
+    def rec(lsn, op, ctx, txid, unit=None, name=None):
+        return (lsn, op, ctx, txid, 10, unit, "0001:00000010", 1, name, None)
+
+    log = spark.createDataFrame([
+        rec("00000021:00000100:0001", "LOP_BEGIN_XACT", "LCX_NULL", "0000:1", name="UpdateRecord"),
+        rec("00000021:00000100:0002", "LOP_MODIFY_ROW", "LCX_CLUSTERED", "0000:1", "demo.Customers.pk"),
+        rec("00000021:00000100:0003", "LOP_MODIFY_ROW", "LCX_CLUSTERED", "0000:2", "demo.customers.pk"),  # neighbour
+        rec("00000021:00000100:0004", "LOP_INSYSXACT", "LCX_CLUSTERED", "0000:1", "demo.customers.pk"),
+        rec("00000021:00000200:0001", "LOP_MODIFY_ROW", "LCX_TEXT_MIX", "0000:1", "demo.customers.pk"),  # other block
+        rec("00000021:00000100:0002", "LOP_MODIFY_ROW", "LCX_CLUSTERED", "0000:1", "demo.Customers.pk"),  # repeat
+    ], LOG_RECORDS_SCHEMA)
+    all_units = [r["current_lsn"] for r in transaction_records(log, "UpdateRecord").collect()]
+    assert all_units == ["00000021:00000100:0002", "00000021:00000100:0003"]
+    exact = [r["current_lsn"] for r in transaction_records(log, "UpdateRecord", "demo.customers").collect()]
+    assert exact == ["00000021:00000100:0003"]
+    folded = [r["current_lsn"] for r in transaction_records(log, "UpdateRecord", "demo.customers", True).collect()]
+    assert folded == ["00000021:00000100:0002", "00000021:00000100:0003"]
+    assert transaction_records(log, "updaterecord").count() == 0
