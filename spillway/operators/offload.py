@@ -153,3 +153,18 @@ def set_payloads(side: DataFrame, updates: DataFrame, key: list[str], column: st
     new = explode_chunks(updates.select(*key, "value"), "value", chunk_size).select(
         *key, F.lit(column).alias("column_name"), F.lit(placement).alias("placement"), "seq", "total_bytes", "data")
     return side.where(F.col("column_name") != F.lit(column)).unionByName(kept).unionByName(new)
+
+
+def write_bucketed(df: DataFrame, table: str, path: str, key: list[str], buckets: int,
+                   sort_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as catalog table ``table`` at ``path``, hash-bucketed on
+    ``key`` into ``buckets`` sorted files; return the table.
+
+    Base and side tables bucketed alike join and group by key with no
+    shuffle when read (a sort-merge join of co-located buckets). Writing
+    costs one shuffle, so bucket tables that are restored more than once.
+    """
+    (df.repartition(buckets, *key)
+     .write.bucketBy(buckets, *key).sortBy(*(sort_by or key))
+     .option("path", path).saveAsTable(table))
+    return df.sparkSession.table(table)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spillway.operators.chunks import chunk_faults, explode_chunks
-from spillway.operators.offload import offload, rehydrate
+from spillway.operators.offload import offload, rehydrate, write_bucketed
 from spillway.operators.placement import CHUNK_BYTES, CUSTOMERS, ROW_LIMIT, with_placement
 from spillway.operators.reports import footprint_by_class, footprint_in_row
 from spillway.plans.common import CUSTOMER_KEY, clean_customers
@@ -54,22 +54,30 @@ def wide_column_offload(spark: SparkSession, data_dir: str, limit: int = ROW_LIM
 
 
 def offload_customers(spark: SparkSession, data_dir: str, out_dir: str, limit: int = ROW_LIMIT,
-                      force: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+                      force: list[str] | None = None, buckets: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Offload clean customers to ``out_dir``/base and ``out_dir``/side and
-    read both back."""
+    read both back. With ``buckets``, both are written as catalog tables
+    bucketed on the key, so restoring them later needs no shuffle."""
     base, side = offload(clean_customers(spark, data_dir), CUSTOMERS, limit, force=force)
+    if buckets:
+        tag = uuid.uuid4().hex[:8]
+        return (write_bucketed(base, f"customers_base_{tag}", f"{out_dir}/base", [CUSTOMER_KEY], buckets),
+                write_bucketed(side, f"customers_side_{tag}", f"{out_dir}/side", [CUSTOMER_KEY], buckets,
+                               [CUSTOMER_KEY, "column_name", "seq"]))
     write_offload(base, side, f"{out_dir}/base", f"{out_dir}/side")
     return spark.read.parquet(f"{out_dir}/base"), spark.read.parquet(f"{out_dir}/side")
 
 
 def payload_rehydrate(spark: SparkSession, data_dir: str, columns: list[str] | None = None,
-                      out_dir: str | None = None) -> DataFrame:
+                      out_dir: str | None = None, buckets: int | None = None) -> DataFrame:
     """Rebuild full customer rows from offloaded base and side tables.
 
     The side table is read only when a requested column may have moved.
+    With ``buckets`` the tables are bucketed on the key and the restore
+    joins them without a shuffle.
     """
     out_dir = out_dir or new_run_dir(spark, "rehydrate")
-    base, side = offload_customers(spark, data_dir, out_dir)
+    base, side = offload_customers(spark, data_dir, out_dir, buckets=buckets)
     return rehydrate(base, side, CUSTOMERS, CUSTOMERS_SCHEMA, columns=columns)
 
 

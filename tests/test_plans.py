@@ -91,3 +91,17 @@ def test_layout_impact_flags_are_consistent(spark, data_root, scratch):
     for r in rows:
         assert r["grew"] == (r["width_after"] > r["width_before"])
         assert r["width_after"] != r["width_before"] or r["placement_changed"]
+
+
+def test_bucketed_rehydrate_needs_no_shuffle(spark, data_root, scratch):
+    data_dir = os.path.join(data_root, "sf0.01")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        restored = payloads.payload_rehydrate(spark, data_dir, out_dir=f"{scratch}/b", buckets=4)
+        assert "Exchange" not in plan_text(restored)
+        expected = payloads.payload_rehydrate(spark, data_dir, out_dir=f"{scratch}/p")
+        digest = F.sha2(F.to_json(F.struct(*[F.hex(c) if c == "c_companylogo" else F.col(c)
+                                             for c in restored.columns])), 256)
+        assert sorted(restored.select(digest).collect()) == sorted(expected.select(digest).collect())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
