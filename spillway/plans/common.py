@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spillway.operators.keys import KeyedSplit, split_repeats
 from spillway.sources import read_table
@@ -23,3 +24,11 @@ def customers_split(spark: SparkSession, data_dir: str) -> KeyedSplit:
 def clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per customer key that is held only by identical rows."""
     return customers_split(spark, data_dir).clean
+
+
+def customer_quarantine(split: KeyedSplit) -> DataFrame:
+    """Customer rows a keyed write refuses, each distinct row once, with a
+    ``reason``: 'conflicting_key' (the key holds differing rows) or
+    'null_key'."""
+    return (split.conflict_rows.withColumn("reason", F.lit("conflicting_key"))
+            .unionByName(split.null_key_rows.dropDuplicates().withColumn("reason", F.lit("null_key"))))

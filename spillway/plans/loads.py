@@ -18,8 +18,8 @@ from spillway.functions.text import datediff_ms, format_ms
 from spillway.operators.keys import fits, repeated_keys
 from spillway.operators.offload import offload
 from spillway.operators.placement import CUSTOMERS
-from spillway.operators.tables import create_table, insert_select, reload_table
-from spillway.plans.common import CUSTOMER_KEY, customers, customers_split
+from spillway.operators.tables import create_table, insert_select, new_version_path, reload_table
+from spillway.plans.common import CUSTOMER_KEY, customer_quarantine, customers, customers_split
 from spillway.session import new_run_dir, path_exists
 from spillway.sources import read_table
 from spillway.sources.tables import CUSTOMERS_SCHEMA, RUN_LOG_SCHEMA
@@ -49,12 +49,19 @@ def with_picture(rows: DataFrame, library: DataFrame, library_id: int) -> DataFr
             .join(F.broadcast(picture), "__one").drop("__one"))
 
 
-def rows_to_load(spark: SparkSession, data_dir: str, n: int) -> tuple[DataFrame, int]:
-    """Clean customers with keys 1..n; n = 0 means the table's row count."""
+def rows_to_load(spark: SparkSession, data_dir: str, n: int,
+                 quarantine_path: str | None = None) -> tuple[DataFrame, int]:
+    """Clean customers with keys 1..n; n = 0 means the table's row count.
+
+    With ``quarantine_path``, the customer rows refused for a keyed load
+    (keys with differing rows, NULL keys) are written there first.
+    """
     if n == 0:
         n = customers(spark, data_dir).count()
-    clean = customers_split(spark, data_dir).clean
-    return clean.where(F.col(CUSTOMER_KEY).between(1, n)), n
+    split = customers_split(spark, data_dir)
+    if quarantine_path:
+        customer_quarantine(split).write.parquet(quarantine_path)
+    return split.clean.where(F.col(CUSTOMER_KEY).between(1, n)), n
 
 
 def seed_run_log(spark: SparkSession, data_dir: str, log_path: str) -> str:
@@ -121,7 +128,7 @@ def load_customers_with_picture(spark: SparkSession, data_dir: str, name: str, n
     log_path = f"{out_dir}/run_log"
     if not path_exists(spark, log_path):
         seed_run_log(spark, data_dir, log_path)
-    rows, n = rows_to_load(spark, data_dir, n)
+    rows, n = rows_to_load(spark, data_dir, n, quarantine_path=new_version_path(f"{out_dir}/quarantine"))
     start = _now()
     loaded = with_picture(rows, read_table(spark, data_dir, "blob_library"), picture_id(small))
     reload_table(spark, table, loaded, CUSTOMERS_SCHEMA, f"{out_dir}/target", recreate=recreate != 0)
@@ -159,7 +166,9 @@ def customer_bulk_copy(spark: SparkSession, data_dir: str, mode: str = "omit", o
     out_dir = out_dir or new_run_dir(spark, "bulk-copy")
     table = table or f"customers_copy_{uuid.uuid4().hex[:8]}"
     create_table(spark, table, CUSTOMERS_SCHEMA, f"{out_dir}/target", defaults={"c_companylogo": PLACEHOLDER_LOGO})
-    clean = customers_split(spark, data_dir).clean
+    split = customers_split(spark, data_dir)
+    customer_quarantine(split).write.parquet(f"{out_dir}/quarantine")
+    clean = split.clean
     others = [c for c in CUSTOMERS_SCHEMA.names if c != "c_companylogo"]
     if mode == "omit":
         insert_select(spark, table, clean.select(*others), columns=others)
@@ -178,7 +187,7 @@ def separate_location_load(spark: SparkSession, data_dir: str, name: str = "sepa
     log_path = f"{out_dir}/run_log"
     if not path_exists(spark, log_path):
         seed_run_log(spark, data_dir, log_path)
-    rows, n = rows_to_load(spark, data_dir, n)
+    rows, n = rows_to_load(spark, data_dir, n, quarantine_path=new_version_path(f"{out_dir}/quarantine"))
     loaded = with_picture(rows, read_table(spark, data_dir, "blob_library"), picture_id(small))
     start = _now()
     base, side = offload(loaded, CUSTOMERS)
