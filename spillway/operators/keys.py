@@ -31,6 +31,24 @@ def sized_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFram
     return F.broadcast(df) if fits(df, limit) else df
 
 
+# Largest total size of the string and binary values of a small table that
+# is broadcast to every task (for example one library picture).
+BROADCAST_VALUE_BYTES = 256 * 1024 * 1024
+
+
+def value_bytes_within(df: DataFrame, limit: int = BROADCAST_VALUE_BYTES) -> bool:
+    """Whether the string and binary values of ``df`` total at most ``limit``
+    bytes (one small aggregate over a table already known to be small)."""
+    sized = [F.coalesce(F.octet_length(F.col(f.name)), F.lit(0)).cast("bigint")
+             for f in df.schema.fields if f.dataType.typeName() in ("string", "binary")]
+    if not sized:
+        return True
+    total = sized[0]
+    for more in sized[1:]:
+        total = total + more
+    return (df.agg(F.coalesce(F.sum(total), F.lit(0))).first()[0] or 0) <= limit
+
+
 def fits(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
     """Whether ``df`` has at most ``limit`` rows (reads at most ``limit + 1``)."""
     return df.limit(limit + 1).count() <= limit

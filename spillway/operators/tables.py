@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spillway.operators.keys import fits, repeated_keys
+from spillway.operators.keys import fits, repeated_keys, value_bytes_within
 from spillway.session import ensure_checkpoint_dir
 
 
@@ -179,6 +179,8 @@ def update_from(df: DataFrame, source: DataFrame, where: Column,
         return df, False
     if n > 1:
         raise ValueError("update source has more than one row")
+    if not value_bytes_within(source):
+        raise ValueError("update source values are too large to send to every task")
     src = F.broadcast(source.select(F.lit(1).alias("__one"),
                                     *[F.col(c).alias(f"__src_{c}") for c in set(assignments.values())]))
     joined = df.withColumn("__one", F.lit(1)).join(src, "__one", "left")

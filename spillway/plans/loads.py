@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spillway.functions.text import datediff_ms, format_ms
-from spillway.operators.keys import fits, repeated_keys
+from spillway.operators.keys import fits, repeated_keys, value_bytes_within
 from spillway.operators.offload import offload
 from spillway.operators.placement import CUSTOMERS
 from spillway.operators.tables import create_table, insert_select, new_version_path, reload_table
@@ -45,6 +45,8 @@ def with_picture(rows: DataFrame, library: DataFrame, library_id: int) -> DataFr
                .select(F.lit(1).alias("__one"), F.col("blob_binary").alias("c_companylogo")))
     if not fits(picture, 1):
         raise ValueError(f"library id {library_id} is not unique")
+    if not value_bytes_within(picture):
+        raise ValueError(f"library picture {library_id} is too large to send to every task")
     return (rows.drop("c_companylogo").withColumn("__one", F.lit(1))
             .join(F.broadcast(picture), "__one").drop("__one"))
 

@@ -211,3 +211,10 @@ def test_transaction_records_by_block_and_prefix(spark):
     folded = [r["current_lsn"] for r in transaction_records(log, "UpdateRecord", "demo.customers", True).collect()]
     assert folded == ["00000021:00000100:0002", "00000021:00000100:0003"]
     assert transaction_records(log, "updaterecord").count() == 0
+
+
+def test_value_bytes_bound(spark):
+    from spillway.operators.keys import value_bytes_within
+
+    df = spark.createDataFrame([(1, "abc", bytearray(10))], "k long, s string, b binary")
+    assert value_bytes_within(df, 13) and not value_bytes_within(df, 12)
