@@ -89,3 +89,16 @@ def split_log_export(log: DataFrame) -> tuple[DataFrame, DataFrame]:
     split = split_repeats(good, "current_lsn")
     conflicts = split.conflict_rows.withColumn("reason", F.lit("conflicting_lsn"))
     return split.clean, bad.unionByName(conflicts)
+
+
+def shared_blocks(log: DataFrame) -> DataFrame:
+    """Log blocks holding records of more than one transaction: ``block``,
+    ``transactions``, ``records``, ``first_lsn`` and ``last_lsn``. Matching
+    records by block picks up every transaction listed here."""
+    once = records_once(log)
+    return (once.groupBy(block_of().alias("block"))
+            .agg(F.count_distinct("transaction_id").alias("transactions"),
+                 F.count(F.lit(1)).alias("records"),
+                 F.min("current_lsn").alias("first_lsn"),
+                 F.max("current_lsn").alias("last_lsn"))
+            .where(F.col("transactions") > 1))

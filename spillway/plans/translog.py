@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spillway.operators.translog import transaction_records, transaction_volume
+from spillway.operators.translog import shared_blocks, transaction_records, transaction_volume
 from spillway.sources import read_table
 
 
@@ -18,3 +18,8 @@ def transaction_log_inspection(spark: SparkSession, data_dir: str, name: str = "
 def transaction_log_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records, bytes and large-object records written per transaction."""
     return transaction_volume(read_table(spark, data_dir, "log_records"))
+
+
+def shared_log_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log blocks written by more than one transaction."""
+    return shared_blocks(read_table(spark, data_dir, "log_records"))
