@@ -36,17 +36,20 @@ def sized_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFram
 BROADCAST_VALUE_BYTES = 256 * 1024 * 1024
 
 
+def rows_and_value_bytes(df: DataFrame) -> tuple[int, int]:
+    """Row count and total bytes of string and binary values of ``df``, in
+    one aggregate; meant for tables expected to be tiny."""
+    total = F.lit(0).cast("bigint")
+    for f in df.schema.fields:
+        if f.dataType.typeName() in ("string", "binary"):
+            total = total + F.coalesce(F.octet_length(F.col(f.name)), F.lit(0)).cast("bigint")
+    row = df.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(total), F.lit(0)).alias("b")).first()
+    return row["n"], row["b"]
+
+
 def value_bytes_within(df: DataFrame, limit: int = BROADCAST_VALUE_BYTES) -> bool:
-    """Whether the string and binary values of ``df`` total at most ``limit``
-    bytes (one small aggregate over a table already known to be small)."""
-    sized = [F.coalesce(F.octet_length(F.col(f.name)), F.lit(0)).cast("bigint")
-             for f in df.schema.fields if f.dataType.typeName() in ("string", "binary")]
-    if not sized:
-        return True
-    total = sized[0]
-    for more in sized[1:]:
-        total = total + more
-    return (df.agg(F.coalesce(F.sum(total), F.lit(0))).first()[0] or 0) <= limit
+    """Whether the string and binary values of ``df`` total at most ``limit`` bytes."""
+    return rows_and_value_bytes(df)[1] <= limit
 
 
 def fits(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:

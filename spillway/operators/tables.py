@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spillway.operators.keys import fits, repeated_keys, value_bytes_within
+from spillway.operators.keys import BROADCAST_VALUE_BYTES, fits, repeated_keys, rows_and_value_bytes
 from spillway.session import ensure_checkpoint_dir
 
 
@@ -174,12 +174,12 @@ def update_from(df: DataFrame, source: DataFrame, where: Column,
     than one row is an error. The source row is attached by a broadcast
     equi-join on a constant, so the target is never shuffled.
     """
-    n = source.limit(2).count()
+    n, size = rows_and_value_bytes(source)
     if n == 0:
         return df, False
     if n > 1:
         raise ValueError("update source has more than one row")
-    if not value_bytes_within(source):
+    if size > BROADCAST_VALUE_BYTES:
         raise ValueError("update source values are too large to send to every task")
     src = F.broadcast(source.select(F.lit(1).alias("__one"),
                                     *[F.col(c).alias(f"__src_{c}") for c in set(assignments.values())]))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spillway.functions.text import datediff_ms, format_ms
-from spillway.operators.keys import fits, repeated_keys, value_bytes_within
+from spillway.operators.keys import BROADCAST_VALUE_BYTES, repeated_keys, rows_and_value_bytes
 from spillway.operators.offload import offload
 from spillway.operators.placement import CUSTOMERS
 from spillway.operators.tables import create_table, insert_select, new_version_path, reload_table
@@ -43,9 +43,10 @@ def with_picture(rows: DataFrame, library: DataFrame, library_id: int) -> DataFr
     """
     picture = (library.where((F.col("id") == F.lit(library_id)) & F.col("blob_binary").isNotNull())
                .select(F.lit(1).alias("__one"), F.col("blob_binary").alias("c_companylogo")))
-    if not fits(picture, 1):
+    n, size = rows_and_value_bytes(picture)
+    if n > 1:
         raise ValueError(f"library id {library_id} is not unique")
-    if not value_bytes_within(picture):
+    if size > BROADCAST_VALUE_BYTES:
         raise ValueError(f"library picture {library_id} is too large to send to every task")
     return (rows.drop("c_companylogo").withColumn("__one", F.lit(1))
             .join(F.broadcast(picture), "__one").drop("__one"))
@@ -210,11 +211,13 @@ def load_variant_runs(spark: SparkSession, data_dir: str, n: int = 1000, out_dir
     sizes = {r["id"]: r["n"] for r in library.where(F.col("id").isin(SMALL_PICTURE_ID, LARGE_PICTURE_ID))
              .select("id", F.octet_length("blob_binary").alias("n")).collect()}
     results = []
+    # The rows to load are the same for every variant; each variant writes a
+    # fresh, empty target.
+    rows, _ = rows_to_load(spark, data_dir, n)
     for pid in (SMALL_PICTURE_ID, LARGE_PICTURE_ID):
         for location in ("default", "separate"):
             variant = f"picture {pid}, {location} location"
             target = f"{out_dir}/{location}_{pid}_{uuid.uuid4().hex[:8]}"
-            rows, _ = rows_to_load(spark, data_dir, n)
             loaded = with_picture(rows, library, pid)
             t0 = time.perf_counter()
             start = _now()
