@@ -5,8 +5,8 @@ The stream keeps, per key and column, the winning update (latest
 state. Taking a maximum is idempotent and order-free, so repeated or late
 updates change the state only when they beat the current winner, and the
 result equals the batch merge whatever the micro-batch sizes. Each epoch's
-changed winners are written to ``winners/epoch=N``; the current table is the
-base version with all winners applied.
+changed winners are written to a new ``winners/epoch=N/attempt=<id>`` folder;
+the current table is the base version with all winners applied.
 """
 
 from __future__ import annotations
