@@ -6,10 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spillway.operators import layout
-from spillway.operators.offload import offload
+from spillway.operators.offload import offload_rows, write_offload_once
 from spillway.operators.placement import CUSTOMERS, row_width
 from spillway.plans.common import CUSTOMER_KEY, clean_customers, customers
-from spillway.session import new_run_dir
+from spillway.session import new_run_dir, path_exists
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
@@ -59,8 +59,9 @@ def file_inventory(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Every data file of the offloaded base table and its side table, with
     storage class and size on disk (file contents are not read)."""
     out_dir = out_dir or new_run_dir(spark, "inventory")
-    base, side = offload(clean_customers(spark, data_dir), CUSTOMERS)
-    base.write.parquet(f"{out_dir}/base")
-    side.write.parquet(f"{out_dir}/side")
-    return layout.file_inventory(spark, {"base": (f"{out_dir}/base", "in_row"),
-                                         "side": (f"{out_dir}/side", "out_of_row")})
+    base_path, side_path = write_offload_once(offload_rows(clean_customers(spark, data_dir), CUSTOMERS),
+                                              f"{out_dir}/offload")
+    tables = {"base": (base_path, "in_row")}
+    if path_exists(spark, side_path):
+        tables["side"] = (side_path, "out_of_row")
+    return layout.file_inventory(spark, tables)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from spillway.functions.text import datediff_ms, format_ms
 from spillway.operators.keys import BROADCAST_VALUE_BYTES, repeated_keys, rows_and_value_bytes
-from spillway.operators.offload import offload
+from spillway.operators.offload import offload_rows, read_offload, write_offload_once
 from spillway.operators.placement import CUSTOMERS
 from spillway.operators.tables import create_table, insert_select, new_version_path, reload_table
 from spillway.plans.common import CUSTOMER_KEY, customer_quarantine, customers, customers_split
@@ -193,12 +193,12 @@ def separate_location_load(spark: SparkSession, data_dir: str, name: str = "sepa
     rows, n = rows_to_load(spark, data_dir, n, quarantine_path=new_version_path(f"{out_dir}/quarantine"))
     loaded = with_picture(rows, read_table(spark, data_dir, "blob_library"), picture_id(small))
     start = _now()
-    base, side = offload(loaded, CUSTOMERS)
-    base.write.parquet(f"{out_dir}/base")
-    side.write.parquet(f"{out_dir}/payloads")
+    # One job writes both: base rows to offload/table=base, the values that
+    # do not fit to offload/table=side.
+    write_offload_once(offload_rows(loaded, CUSTOMERS), f"{out_dir}/offload")
     end = _now()
     record_run(spark, log_path, name, n, start, end)
-    return spark.read.parquet(f"{out_dir}/payloads")
+    return read_offload(spark, f"{out_dir}/offload", [CUSTOMER_KEY])[1]
 
 
 def load_variant_runs(spark: SparkSession, data_dir: str, n: int = 1000, out_dir: str | None = None) -> DataFrame:
@@ -223,14 +223,14 @@ def load_variant_runs(spark: SparkSession, data_dir: str, n: int = 1000, out_dir
             start = _now()
             if location == "default":
                 loaded.write.parquet(f"{target}/base")
+                rows_written = spark.read.parquet(f"{target}/base")
             else:
-                base, side = offload(loaded, CUSTOMERS)
-                base.write.parquet(f"{target}/base")
-                side.write.parquet(f"{target}/payloads")
+                write_offload_once(offload_rows(loaded, CUSTOMERS), f"{target}/offload")
+                rows_written = read_offload(spark, f"{target}/offload", [CUSTOMER_KEY])[0]
             end = _now()
             elapsed_ms = int((time.perf_counter() - t0) * 1000)
             record_run(spark, log_path, variant, n, start, end)
-            rows_loaded = spark.read.parquet(f"{target}/base").count()
+            rows_loaded = rows_written.count()
             results.append((variant, pid, location, n, rows_loaded, rows_loaded * (sizes.get(pid) or 0), elapsed_ms))
     return spark.createDataFrame(results, "variant string, picture_id bigint, location string, num_of_rows bigint, "
                                           "rows_loaded bigint, payload_bytes bigint, diff_ms bigint")

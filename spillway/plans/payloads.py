@@ -8,7 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spillway.operators.chunks import chunk_faults, explode_chunks
-from spillway.operators.offload import offload, rehydrate, write_bucketed
+from spillway.operators.offload import (
+    offload,
+    offload_rows,
+    read_offload,
+    rehydrate,
+    write_bucketed,
+    write_offload_once,
+)
 from spillway.operators.placement import CHUNK_BYTES, CUSTOMERS, ROW_LIMIT, with_placement
 from spillway.operators.reports import footprint_by_class, footprint_in_row
 from spillway.plans.common import CUSTOMER_KEY, clean_customers
@@ -44,28 +51,32 @@ def wide_column_offload(spark: SparkSession, data_dir: str, limit: int = ROW_LIM
     """
     out_dir = out_dir or new_run_dir(spark, "wide-column-offload")
     df = clean_customers(spark, data_dir)
-    base, side = offload(df, CUSTOMERS, limit, movable=TEXT_COLUMNS)
-    write_offload(base, side, f"{out_dir}/base", f"{out_dir}/side")
+    write_offload_once(offload_rows(df, CUSTOMERS, limit, movable=TEXT_COLUMNS), f"{out_dir}/offload")
     still_over = (with_placement(df, CUSTOMERS, limit, movable=TEXT_COLUMNS)
                   .where(F.col("over_limit_after")).select(CUSTOMER_KEY, "width", "width_after"))
     still_over.write.parquet(f"{out_dir}/still_over_limit")
-    return (spark.read.parquet(f"{out_dir}/side")
-            .select(CUSTOMER_KEY, "column_name", "seq", "total_bytes", "data"))
+    _, side = read_offload(spark, f"{out_dir}/offload", [CUSTOMER_KEY])
+    return side.select(CUSTOMER_KEY, "column_name", "seq", "total_bytes", "data")
 
 
 def offload_customers(spark: SparkSession, data_dir: str, out_dir: str, limit: int = ROW_LIMIT,
                       force: list[str] | None = None, buckets: int | None = None) -> tuple[DataFrame, DataFrame]:
-    """Offload clean customers to ``out_dir``/base and ``out_dir``/side and
-    read both back. With ``buckets``, both are written as catalog tables
-    bucketed on the key, so restoring them later needs no shuffle."""
+    """Offload clean customers under ``out_dir`` and read both tables back.
+
+    By default one job writes both, base rows to ``offload/table=base`` and
+    side chunks to ``offload/table=side``, from a single scan. With
+    ``buckets``, both are written as catalog tables bucketed on the key, so
+    restoring them later needs no shuffle.
+    """
+    if not buckets:
+        rows = offload_rows(clean_customers(spark, data_dir), CUSTOMERS, limit, force=force)
+        write_offload_once(rows, f"{out_dir}/offload")
+        return read_offload(spark, f"{out_dir}/offload", [CUSTOMER_KEY])
     base, side = offload(clean_customers(spark, data_dir), CUSTOMERS, limit, force=force)
-    if buckets:
-        tag = uuid.uuid4().hex[:8]
-        return (write_bucketed(base, f"customers_base_{tag}", f"{out_dir}/base", [CUSTOMER_KEY], buckets),
-                write_bucketed(side, f"customers_side_{tag}", f"{out_dir}/side", [CUSTOMER_KEY], buckets,
-                               [CUSTOMER_KEY, "column_name", "seq"]))
-    write_offload(base, side, f"{out_dir}/base", f"{out_dir}/side")
-    return spark.read.parquet(f"{out_dir}/base"), spark.read.parquet(f"{out_dir}/side")
+    tag = uuid.uuid4().hex[:8]
+    return (write_bucketed(base, f"customers_base_{tag}", f"{out_dir}/base", [CUSTOMER_KEY], buckets),
+            write_bucketed(side, f"customers_side_{tag}", f"{out_dir}/side", [CUSTOMER_KEY], buckets,
+                           [CUSTOMER_KEY, "column_name", "seq"]))
 
 
 def payload_rehydrate(spark: SparkSession, data_dir: str, columns: list[str] | None = None,
