@@ -205,17 +205,18 @@ def offload_rows(df: DataFrame, layout: RowLayout, limit: int = ROW_LIMIT, chunk
         entries.append(F.when(_moved(name), F.struct(
             F.lit("side").alias("table"), no_base.alias("base"), F.lit(name).alias("column_name"),
             F.col(placement_col(name)).alias("placement"), _as_binary(df, name).alias("value"))))
-    rows = placed.select(*key, F.explode(F.filter(F.array(*entries), lambda e: e.isNotNull())).alias("e"))
-    total = F.octet_length(F.col("e.value")).cast("bigint")
-    pieces = F.when(F.col("e.table") == "side", F.greatest(F.lit(1), F.ceil(total / F.lit(chunk_size))))
-    with_seq = rows.withColumn("seq", F.explode(F.sequence(F.lit(1), F.coalesce(pieces, F.lit(1)).cast("int"))))
-    data = F.when(F.col("e.table") == "side",
-                  F.substring(F.col("e.value"), (F.col("seq") - 1) * chunk_size + 1, chunk_size))
-    return with_seq.select(
-        F.col("e.table").alias("table"), *key, F.col("e.base").alias("base"),
-        F.col("e.column_name").alias("column_name"), F.col("e.placement").alias("placement"),
-        F.when(F.col("e.table") == "side", F.col("seq")).alias("seq"),
-        F.when(F.col("e.table") == "side", total).alias("total_bytes"), data.alias("data"))
+    # Flatten the entry before splitting values into chunks, so each chunk
+    # row carries only the columns it needs.
+    rows = (placed.select(*key, F.explode(F.filter(F.array(*entries), lambda e: e.isNotNull())).alias("e"))
+            .select(*key, "e.table", "e.base", "e.column_name", "e.placement", "e.value"))
+    side = F.col("table") == "side"
+    total = F.octet_length(F.col("value")).cast("bigint")
+    pieces = F.when(side, F.greatest(F.lit(1), F.ceil(total / F.lit(chunk_size)))).otherwise(F.lit(1))
+    with_seq = (rows.withColumn("total_bytes", F.when(side, total))
+                .withColumn("seq", F.explode(F.sequence(F.lit(1), pieces.cast("int")))))
+    data = F.when(side, F.substring(F.col("value"), (F.col("seq") - 1) * chunk_size + 1, chunk_size))
+    return with_seq.select("table", *key, "base", "column_name", "placement",
+                           F.when(side, F.col("seq")).alias("seq"), "total_bytes", data.alias("data"))
 
 
 def write_offload_once(rows: DataFrame, path: str) -> tuple[str, str]:
