@@ -38,3 +38,14 @@ def test_command_line_writes_a_job_result(spark, data_root, scratch):
     assert {"placement_summary", "customer_update_merge", "page_write_histogram"} <= set(jobs())
     main(["row_width_histogram", f"{data_root}/sf0.001", "--out", f"{scratch}/hist"])
     assert spark.read.parquet(f"{scratch}/hist").count() > 0
+
+
+def test_tables_can_be_queried_with_spark_sql(spark, data_root):
+    from spillway.sources import register_tables
+
+    names = register_tables(spark, f"{data_root}/sf0.001", ["customers", "blob_library"])
+    assert names == ["customers", "blob_library"]
+    row = spark.sql("SELECT count(*) AS n, max(octet_length(blob_binary)) AS top FROM blob_library").first()
+    assert row["n"] == 10 and row["top"] > 475_000
+    types = dict(spark.table("customers").dtypes)
+    assert types["c_acctbal"] == "decimal(19,4)" and types["c_companylogo"] == "binary"
