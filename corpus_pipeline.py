@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spillway.llm import jobs, line_windows, packing, quality_rules, simhash
+from spillway.llm import decontamination, jobs, line_windows, packing, quality_rules, simhash
 from spillway.llm.common import documents, saved
 
 
@@ -33,6 +33,13 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir:
     return docs.join(first, "doc_id", "left_semi").select(docs.columns)
 
 
+def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents without a copy of a ``benchmark`` item."""
+    items = spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    leaks = decontamination.benchmark_matches(docs, items).select("doc_id").distinct()
+    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+
+
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The pieces of all documents, packed into sequences of 2,048 tokens."""
     return packing.pack_documents(docs, jobs.default_ranks(), 2048)
@@ -42,6 +49,7 @@ STAGES = [
     ("quality rules", keep_good_text),
     ("line deduplication", drop_repeated_lines),
     ("near-duplicates", keep_one_of_near_duplicates),
+    ("benchmark decontamination", drop_benchmark_leaks),
     ("packing", pack),
 ]
 

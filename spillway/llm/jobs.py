@@ -11,7 +11,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spillway.llm import language_id, line_windows, packing, quality_rules, sentence_spans, sharding, simhash
+from spillway.llm import (
+    byte_repeats,
+    decontamination,
+    language_id,
+    license_scan,
+    line_windows,
+    packing,
+    quality_rules,
+    sentence_spans,
+    sharding,
+    simhash,
+)
 from spillway.llm.common import documents
 
 
@@ -31,12 +42,30 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", "text")
 
 
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 50-byte strings that a
+    document with a smaller id holds, as a digest."""
+    found = byte_repeats.remove_earlier_strings(documents(spark, data_dir))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every copy of a benchmark item in a document, re-parameterised ones
+    included."""
+    return decontamination.benchmark_matches(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+
+
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without runs of three lines that an earlier one holds."""
     found = line_windows.remove_repeated_lines(documents(spark, data_dir))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", "text")
 
 
+def licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document names or grants."""
+    return license_scan.license_matches(documents(spark, data_dir))
+
+
 def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted language of every document. A quarter of the documents,
     chosen by id, is held out from training to measure accuracy."""
@@ -55,10 +84,9 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text statistics of every document, whether it fails the length and
     repetition check, and whether the quality rules keep it."""
-    stats = quality_rules.text_stats(documents(spark, data_dir))
-    stats = stats.withColumn("base_failed", quality_rules.length_and_repetition_failed())
-    judged = quality_rules.quality_cascade(stats, quality_rules.default_rules())
-    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+    judged = quality_rules.quality_cascade(documents(spark, data_dir), quality_rules.default_rules())
+    stats = quality_rules.text_stats(judged).withColumn("base_failed", quality_rules.length_and_repetition_failed())
+    return stats.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
                          (~F.col("base_failed") & F.col("failed_rule").isNull()).alias("kept"), "failed_rule")
 
 

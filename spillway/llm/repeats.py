@@ -32,8 +32,9 @@ def _found_before(hashes: np.ndarray, owner: np.ndarray) -> np.ndarray:
 
 
 def later_spans(docs: DataFrame, spans: Callable[[pa.RecordBatch], Iterator[tuple[np.ndarray, Spans]]], key: str,
-                text: str) -> DataFrame:
+                text: str, within: bool = True) -> DataFrame:
     """``key`` and ``cuts``, the ordered later spans of each document with any.
+    Without ``within``, a span is later only if another document has it.
 
     ``spans`` yields, for parts of a batch (key, text), the row numbers and the
     spans in text order. Counting the copies of a span combines within tasks,
@@ -46,7 +47,7 @@ def later_spans(docs: DataFrame, spans: Callable[[pa.RecordBatch], Iterator[tupl
             for row, (hashes, start, end) in spans(batch):
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(row)), pa.array(hashes.view(np.int64)), pa.array(start.astype(np.int32)),
-                     pa.array(end.astype(np.int32)), pa.array(_found_before(hashes, row))],
+                     pa.array(end.astype(np.int32)), pa.array(_found_before(hashes, row) if within else np.zeros(len(row), bool))],
                     names=["key", "span", "start", "end", "again"])
 
     kind = docs.schema[key].dataType.simpleString()
@@ -74,7 +75,9 @@ def merged(cuts: list[dict]) -> list[tuple[int, int]]:
 def without_spans(docs: DataFrame, cuts: DataFrame, key: str, text: str) -> DataFrame:
     """``docs`` with the spans of ``cuts`` cut from the text, and n_bytes of the
     whole text, n_removed bytes, and n_spans, the removed runs."""
-    kind = T.StructType([T.StructField("text", T.StringType()), T.StructField("n_removed", T.LongType()),
+    own_kind = docs.schema[text].dataType
+    arrow_kind = pa.binary() if isinstance(own_kind, T.BinaryType) else pa.string()
+    kind = T.StructType([T.StructField("text", own_kind), T.StructField("n_removed", T.LongType()),
                          T.StructField("n_spans", T.LongType())])
 
     @F.arrow_udf(kind)
@@ -88,7 +91,7 @@ def without_spans(docs: DataFrame, cuts: DataFrame, key: str, text: str) -> Data
             kept.append(data)
             removed.append(sum(b - a for a, b in runs))
             count.append(len(runs))
-        return pa.StructArray.from_arrays([pa.array(kept, pa.binary()).cast(pa.string()), pa.array(removed, pa.int64()),
+        return pa.StructArray.from_arrays([pa.array(kept, pa.binary()).cast(arrow_kind), pa.array(removed, pa.int64()),
                                            pa.array(count, pa.int64())], names=["text", "n_removed", "n_spans"])
 
     spans, result = free_name(docs, "cuts"), free_name(docs, "result")
