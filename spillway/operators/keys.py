@@ -31,30 +31,21 @@ def sized_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFram
     return F.broadcast(df) if fits(df, limit) else df
 
 
-# Largest total size of the string and binary values of a small table that
-# is broadcast to every task (for example one library picture).
-BROADCAST_VALUE_BYTES = 256 * 1024 * 1024
+def with_one_row(rows: DataFrame, source: DataFrame, how: str = "inner", copies: int = 16) -> DataFrame:
+    """``rows`` with the columns of the one row of ``source`` added to each.
 
-
-def rows_and_value_bytes(df: DataFrame) -> tuple[int, int]:
-    """Row count and total bytes of string and binary values of ``df``, in
-    one aggregate; meant for tables expected to be tiny."""
-    total = F.lit(0).cast("bigint")
-    for f in df.schema.fields:
-        if f.dataType.typeName() in ("string", "binary"):
-            total = total + F.coalesce(F.octet_length(F.col(f.name)), F.lit(0)).cast("bigint")
-    row = df.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(total), F.lit(0)).alias("b")).first()
-    return row["n"], row["b"]
-
-
-def value_bytes_within(df: DataFrame, limit: int = BROADCAST_VALUE_BYTES) -> bool:
-    """Whether the string and binary values of ``df`` total at most ``limit`` bytes."""
-    return rows_and_value_bytes(df)[1] <= limit
+    The row is copied ``copies`` times and each copy joins its share of
+    ``rows``. Spark sends a small source to every task; for a large one it
+    shuffles, and no task then holds more than its share.
+    """
+    source = source.withColumn("__copy", F.explode(F.array([F.lit(i) for i in range(copies)])))
+    return (rows.withColumn("__copy", F.monotonically_increasing_id() % copies)
+            .join(source, "__copy", how).drop("__copy"))
 
 
 def fits(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
-    """Whether ``df`` has at most ``limit`` rows (reads at most ``limit + 1``)."""
-    return df.limit(limit + 1).count() <= limit
+    """Whether ``df`` has at most ``limit`` rows."""
+    return df.count() <= limit
 
 
 def _keys(key: str | list[str]) -> list[str]:

@@ -134,6 +134,10 @@ def _join_side(base: DataFrame, side: DataFrame, key: list[str], wanted: list[st
                          .cast("binary")).otherwise(raw)
         value = raw if isinstance(dt, T.BinaryType) else F.decode(raw, "UTF-8")
         present = F.col(f"{name}__chunks") > 0
+        if check and MOVED in base.columns:
+            lost = F.array_contains(MOVED, name) & ~F.coalesce(present, F.lit(False))
+            base_value = F.when(lost, F.raise_error(F.lit(f"{name}: the side table has no chunk of a moved value")).cast(dt)) \
+                .otherwise(base_value)
         out.append(F.when(present, value).otherwise(base_value).alias(name))
     return joined.select(*key, *out)
 

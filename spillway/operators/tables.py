@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spillway.operators.keys import BROADCAST_VALUE_BYTES, fits, repeated_keys, rows_and_value_bytes
+from spillway.operators.keys import fits, repeated_keys, with_one_row
 from spillway.session import ensure_checkpoint_dir
 
 
@@ -20,6 +20,11 @@ def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def _table(name: str) -> str:
+    """A table name of one to three parts, each quoted."""
+    return ".".join(_quote(part) for part in name.split("."))
+
+
 def new_version_path(path: str) -> str:
     """A fresh folder under ``path`` for one version of a table's files."""
     return f"{path.rstrip('/')}/v-{uuid.uuid4().hex[:12]}"
@@ -28,13 +33,15 @@ def new_version_path(path: str) -> str:
 def create_table(spark: SparkSession, name: str, schema: T.StructType, path: str,
                  defaults: dict[str, str] | None = None, replace: bool = True) -> str:
     """Create an empty Parquet catalog table ``name`` in a new version folder
-    under ``path``.
+    under ``path``. A schema named before the table is made if it is absent.
 
     ``defaults`` maps a column to a SQL literal (for example ``"X'00'"``); an
     insert that leaves the column out of its column list stores that value.
     An existing table of the same name is dropped first when ``replace``
     (dropping a table with a location keeps its files). Returns the name.
     """
+    if "." in name:
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_table(name.rpartition('.')[0])}")
     defaults = defaults or {}
     cols = []
     for f in schema.fields:
@@ -43,9 +50,9 @@ def create_table(spark: SparkSession, name: str, schema: T.StructType, path: str
             col += f" DEFAULT {defaults[f.name]}"
         cols.append(col)
     if replace:
-        spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
+        spark.sql(f"DROP TABLE IF EXISTS {_table(name)}")
     location = new_version_path(path)
-    spark.sql(f"CREATE TABLE {_quote(name)} ({', '.join(cols)}) USING parquet LOCATION '{location}'")
+    spark.sql(f"CREATE TABLE {_table(name)} ({', '.join(cols)}) USING parquet LOCATION '{location}'")
     return name
 
 
@@ -59,7 +66,7 @@ def insert_select(spark: SparkSession, table: str, df: DataFrame, columns: list[
     view = f"insert_src_{uuid.uuid4().hex[:12]}"
     df.createOrReplaceTempView(view)
     try:
-        target = _quote(table) + (f" ({', '.join(_quote(c) for c in columns)})" if columns else "")
+        target = _table(table) + (f" ({', '.join(_quote(c) for c in columns)})" if columns else "")
         select = ", ".join(_quote(c) for c in (columns or df.columns))
         spark.sql(f"INSERT INTO {target} SELECT {select} FROM {_quote(view)}")
     finally:
@@ -171,19 +178,14 @@ def update_from(df: DataFrame, source: DataFrame, where: Column,
 
     ``assignments`` maps a target column to a source column name. Returns
     ``(updated, applied)``. An empty source changes nothing; a source of more
-    than one row is an error. The source row is attached by a broadcast
-    equi-join on a constant, so the target is never shuffled.
+    than one row is an error.
     """
-    n, size = rows_and_value_bytes(source)
+    n = source.count()
     if n == 0:
         return df, False
     if n > 1:
         raise ValueError("update source has more than one row")
-    if size > BROADCAST_VALUE_BYTES:
-        raise ValueError("update source values are too large to send to every task")
-    src = F.broadcast(source.select(F.lit(1).alias("__one"),
-                                    *[F.col(c).alias(f"__src_{c}") for c in set(assignments.values())]))
-    joined = df.withColumn("__one", F.lit(1)).join(src, "__one", "left")
+    joined = with_one_row(df, source.select(*[F.col(c).alias(f"__src_{c}") for c in set(assignments.values())]), "left")
     cond = F.coalesce(where, F.lit(False))
     out = joined.withColumns({
         target: F.when(cond, F.col(f"__src_{source_col}").cast(df.schema[target].dataType)).otherwise(F.col(target))
@@ -194,7 +196,7 @@ def update_from(df: DataFrame, source: DataFrame, where: Column,
 def drop_table(spark: SparkSession, name: str) -> None:
     """Drop catalog table ``name`` if it exists (its files at an external
     location stay in place)."""
-    spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
+    spark.sql(f"DROP TABLE IF EXISTS {_table(name)}")
 
 
 def reload_table(spark: SparkSession, name: str, df: DataFrame, schema: T.StructType, path: str,
@@ -210,6 +212,6 @@ def reload_table(spark: SparkSession, name: str, df: DataFrame, schema: T.Struct
     if recreate or not spark.catalog.tableExists(name):
         create_table(spark, name, schema, path, defaults=defaults, replace=True)
     else:
-        spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION '{new_version_path(path)}'")
+        spark.sql(f"ALTER TABLE {_table(name)} SET LOCATION '{new_version_path(path)}'")
         spark.catalog.refreshTable(name)
     insert_select(spark, name, df.select(*schema.names))

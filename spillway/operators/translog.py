@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from spillway.operators.keys import sized_broadcast, split_repeats
 
-LSN_PATTERN = r"^[0-9A-Fa-f]{8}:[0-9A-Fa-f]{8}:[0-9A-Fa-f]{4}$"
+LSN_PATTERN = r"^[0-9A-Fa-f]{8}:[0-9A-Fa-f]{8}:[0-9A-Fa-f]{4}\z"
 LOB_CONTEXTS = ("LCX_TEXT_MIX", "LCX_TEXT_TREE")
 
 
@@ -38,11 +38,11 @@ def transaction_records(log: DataFrame, name: str, table_prefix: str | None = No
     ``ignore_case``, which compares under the UTF8_LCASE collation (so
     'demo.Customers' matches the prefix 'demo.customers'). Ordered by LSN.
     """
-    once = records_once(log)
-    blocks = (once.where(F.col("transaction_name") == F.lit(name))
+    blocks = (log.where(F.col("transaction_name") == F.lit(name))
               .select(block_of().alias("__block"))
               .distinct())
-    kept = (once.withColumn("__block", block_of())
+    # Repeats are collapsed last, when only records of matching blocks are left.
+    kept = (log.withColumn("__block", block_of())
             .join(sized_broadcast(blocks), "__block", "left_semi")
             .where((F.col("context") != "LCX_NULL") & (F.col("operation") != "LOP_INSYSXACT")))
     if table_prefix is not None:
@@ -51,7 +51,7 @@ def transaction_records(log: DataFrame, name: str, table_prefix: str | None = No
             kept = kept.where(F.startswith(F.collate(unit, "UTF8_LCASE"), F.collate(F.lit(table_prefix), "UTF8_LCASE")))
         else:
             kept = kept.where(unit.startswith(table_prefix))
-    return kept.select("current_lsn", "operation", "context", "log_record_length", "alloc_unit_name",
+    return records_once(kept).select("current_lsn", "operation", "context", "log_record_length", "alloc_unit_name",
                        "page_id", "slot_id").orderBy("current_lsn")
 
 

@@ -35,7 +35,7 @@ def covering_copy_by_nation(spark: SparkSession, data_dir: str, rows_per_file: i
     out_dir = out_dir or new_run_dir(spark, "by-nation")
     copy = clean_customers(spark, data_dir).select("c_nationkey", CUSTOMER_KEY, "c_companylogo")
     layout.write_clustered(copy, out_dir, ["c_nationkey", CUSTOMER_KEY], rows_per_file)
-    return spark.read.parquet(out_dir)
+    return spark.read.parquet(out_dir).orderBy("c_nationkey", CUSTOMER_KEY)
 
 
 def row_locator(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spillway.functions.text import datediff_ms, format_ms
-from spillway.operators.keys import BROADCAST_VALUE_BYTES, repeated_keys, rows_and_value_bytes
+from spillway.operators.keys import repeated_keys, with_one_row
 from spillway.operators.offload import offload_rows, read_offload, write_offload_once
 from spillway.operators.placement import CUSTOMERS
 from spillway.operators.tables import create_table, insert_select, new_version_path, reload_table
@@ -37,19 +37,14 @@ def picture_id(small: int) -> int:
 def with_picture(rows: DataFrame, library: DataFrame, library_id: int) -> DataFrame:
     """Attach library picture ``library_id`` as ``c_companylogo`` to every row.
 
-    The one picture row is broadcast and matched on a constant, so the rows
-    are not shuffled. A missing library row or a NULL picture attaches
-    nothing and the result is empty.
+    A missing library row or a NULL picture attaches nothing and the result
+    is empty.
     """
     picture = (library.where((F.col("id") == F.lit(library_id)) & F.col("blob_binary").isNotNull())
-               .select(F.lit(1).alias("__one"), F.col("blob_binary").alias("c_companylogo")))
-    n, size = rows_and_value_bytes(picture)
-    if n > 1:
+               .select(F.col("blob_binary").alias("c_companylogo")))
+    if picture.count() > 1:
         raise ValueError(f"library id {library_id} is not unique")
-    if size > BROADCAST_VALUE_BYTES:
-        raise ValueError(f"library picture {library_id} is too large to send to every task")
-    return (rows.drop("c_companylogo").withColumn("__one", F.lit(1))
-            .join(F.broadcast(picture), "__one").drop("__one"))
+    return with_one_row(rows.drop("c_companylogo"), picture)
 
 
 def rows_to_load(spark: SparkSession, data_dir: str, n: int,
@@ -98,7 +93,8 @@ def run_history_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _now() -> dt.datetime:
-    return dt.datetime.now()
+    """The present time in UTC, the session's time zone, without the zone."""
+    return dt.datetime.now(dt.UTC).replace(tzinfo=None)
 
 
 def library_value(library: DataFrame, library_id: int, column: str = "blob_binary") -> DataFrame:
@@ -150,6 +146,13 @@ def customer_payload_load(spark: SparkSession, data_dir: str, name: str = "custo
     return load_customers_with_picture(spark, data_dir, name, n, small, recreate, out_dir, table)[0]
 
 
+def load_run_history(spark: SparkSession, data_dir: str, name: str = "small picture", n: int = 1000, small: int = 1,
+                     recreate: int = 1, table: str = "demo.customers", out_dir: str | None = None) -> DataFrame:
+    """Load customers 1..n with the chosen picture into the schema-qualified
+    ``table``, record the run, and return the whole run history."""
+    return load_customers_with_picture(spark, data_dir, name, n, small, recreate, out_dir, table)[1]
+
+
 def _check_unique(df: DataFrame, label: str) -> None:
     if not repeated_keys(df, CUSTOMER_KEY).isEmpty() or not df.where(F.col(CUSTOMER_KEY).isNull()).isEmpty():
         raise ValueError(f"{label}: {CUSTOMER_KEY} is not a unique key")

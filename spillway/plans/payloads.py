@@ -189,5 +189,4 @@ def register_footprint_function(spark: SparkSession, data_dir: str, function: st
 def table_function_footprint(spark: SparkSession, data_dir: str, copy: str | None = None) -> DataFrame:
     """The storage footprint of one copy by name, or of all copies for NULL."""
     function = register_footprint_function(spark, data_dir)
-    arg = "NULL" if copy is None else "'" + copy.replace("'", "''") + "'"
-    return spark.sql(f"SELECT * FROM {function}({arg})")
+    return spark.sql(f"SELECT * FROM {function}(CAST(:copy AS STRING))", args={"copy": copy})

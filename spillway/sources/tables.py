@@ -127,8 +127,12 @@ def read_stream(spark: SparkSession, path: str, schema: T.StructType,
 
 def read_table_stream(spark: SparkSession, data_dir: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read table ``name`` under ``data_dir`` as a stream with its declared schema."""
-    return read_stream(spark, data_dir, SCHEMAS[name], glob=f"{name}.parquet",
+    """Read table ``name`` under ``data_dir`` as a stream with its declared schema.
+
+    The table may be one file or a folder of part files. A stream's source must
+    be a folder or a pattern, so the name is given as a pattern that only it matches.
+    """
+    return read_stream(spark, f"{data_dir.rstrip('/')}/{name}.parque[t]", SCHEMAS[name],
                        max_files_per_trigger=max_files_per_trigger)
 
 

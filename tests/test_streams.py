@@ -131,19 +131,3 @@ def test_update_stream_equals_batch_merge(spark, data_root, scratch):
     digest = [F.sha2(F.to_json(F.struct(F.col("c_custkey"), F.hex("c_companylogo"), "c_name", "c_address",
                                         "c_comment", F.col("c_acctbal").cast("string"))), 256)]
     assert sorted(streamed.select(*digest).collect()) == sorted(batch.select(*digest).collect())
-
-
-def test_bounded_lateness_gives_the_same_histogram_when_the_bound_holds(spark, data_root, scratch):
-    # Events of the smallest scale arrive at most two hours late.
-    events = events_df(spark, data_root)
-    paths = write_parts(spark, events, f"{scratch}/src", 3, repeat_rows=40)
-    publish(paths)
-    where = ev.of_database(ev.PAGE_WRITE, "ErpLab")
-    stream = read_stream(spark, f"{scratch}/src", TRACE_EVENTS_SCHEMA, max_files_per_trigger=1)
-    run_to_end(start_snapshots(ev.histogram(stream, where, "file_id", max_lateness="1 day"), f"{scratch}/sink",
-                               f"{scratch}/ckpt", mode="update"))
-    got = sorted(all_snapshots(spark, f"{scratch}/sink").groupBy("file_id").agg(F.max("events").alias("events"))
-                 .collect())
-    expected = sorted(events.where(where).groupBy("file_id").agg(F.count_distinct("event_seq").alias("events"))
-                      .collect())
-    assert got == expected

@@ -213,8 +213,14 @@ def test_transaction_records_by_block_and_prefix(spark):
     assert transaction_records(log, "updaterecord").count() == 0
 
 
-def test_value_bytes_bound(spark):
-    from spillway.operators.keys import value_bytes_within
-
-    df = spark.createDataFrame([(1, "abc", bytearray(10))], "k long, s string, b binary")
-    assert value_bytes_within(df, 13) and not value_bytes_within(df, 12)
+def test_one_row_reaches_every_row_whatever_the_copies(spark):
+    from spillway.operators.keys import with_one_row
+
+    rows = spark.range(1000).repartition(7)
+    source = spark.createDataFrame([(bytearray(b"picture" * 1000),)], "picture binary")
+    for copies in (1, 3, 16):
+        got = with_one_row(rows, source, copies=copies)
+        assert got.columns == ["id", "picture"]
+        assert got.agg(F.count_distinct("id"), F.count("*"), F.min(F.length("picture"))).first() == (1000, 1000, 7000)
+    assert with_one_row(rows, source.limit(0)).count() == 0
+    assert with_one_row(rows, source.limit(0), "left").count() == 1000
