@@ -58,13 +58,14 @@ def template_word(word: str) -> tuple[str, str]:
 
 
 class _Templates(dict):
-    """Hash, plain word and placeholder mark of each word met, up to a number."""
+    """A hash of each word's template, for up to a number of words met. Its
+    lowest bit tells whether the template is a placeholder."""
 
-    def __missing__(self, word: bytes) -> tuple[int, str, bool]:
+    def __missing__(self, word: bytes) -> int:
         if len(self) >= KNOWN_WORDS:
             self.clear()
-        plain, form = template_word(word.decode("utf-8", "replace"))
-        found = self[word] = xxhash.xxh3_64_intdigest(form), plain, form[:1] == "<"
+        form = template_word(word.decode("utf-8", "replace"))[1]
+        found = self[word] = xxhash.xxh3_64_intdigest(form) & ~1 | (form[:1] == "<")
         return found
 
 
@@ -80,13 +81,14 @@ def template_windows(docs: DataFrame, key: str, text: str, wanted: np.ndarray |
             for first, texts in text_chunks(batch):
                 row, at, window, plain, count = [], [], [], [], []
                 for i, data in enumerate(texts, first):
-                    found = [known[w] for w in data.split()]
-                    n = len(found) - WINDOW_WORDS + 1
+                    words = data.split()
+                    n = len(words) - WINDOW_WORDS + 1
                     if n < 1:
                         continue
                     starts = np.arange(n)
-                    hashes = run_hashes(np.array([f[0] for f in found], np.uint64), starts, starts + WINDOW_WORDS)
-                    slots = np.concatenate([[0], np.cumsum([f[2] for f in found])])
+                    templates = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
+                    hashes = run_hashes(templates, starts, starts + WINDOW_WORDS)
+                    slots = np.concatenate([[0], np.cumsum((templates & np.uint64(1)).astype(np.int64))])
                     kept = slots[WINDOW_WORDS:] - slots[:-WINDOW_WORDS] <= WINDOW_WORDS - LEAST_LITERALS
                     if flags is not None:
                         kept &= flags[hashes >> np.uint64(64 - FILTER_BITS)]
@@ -94,8 +96,8 @@ def template_windows(docs: DataFrame, key: str, text: str, wanted: np.ndarray |
                         row.append(i)
                         at.append(s)
                         window.append(hashes[s])
-                        plain.append([f[1] for f in found[s:s + WINDOW_WORDS]])
-                        count.append(len(found))
+                        plain.append([template_word(w.decode("utf-8", "replace"))[0] for w in words[s:s + WINDOW_WORDS]])
+                        count.append(len(words))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(row, pa.int64())), pa.array(at, pa.int32()),
                      pa.array(np.array(window, np.uint64).view(np.int64)), pa.array(plain, pa.list_(pa.string())),
