@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spillway.operators.chunks import chunk_faults, explode_chunks
+from spillway.operators.keys import sized_broadcast
 from spillway.operators.offload import (
     offload,
     offload_rows,
@@ -20,6 +21,7 @@ from spillway.operators.placement import CHUNK_BYTES, CUSTOMERS, ROW_LIMIT, with
 from spillway.operators.reports import footprint_by_class, footprint_in_row
 from spillway.plans.common import CUSTOMER_KEY, clean_customers
 from spillway.session import new_run_dir
+from spillway.sources import read_table
 from spillway.sources.tables import CUSTOMERS_SCHEMA
 
 TEXT_COLUMNS = ["c_name", "c_address", "c_comment"]
@@ -190,3 +192,26 @@ def table_function_footprint(spark: SparkSession, data_dir: str, copy: str | Non
     """The storage footprint of one copy by name, or of all copies for NULL."""
     function = register_footprint_function(spark, data_dir)
     return spark.sql(f"SELECT * FROM {function}(CAST(:copy AS STRING))", args={"copy": copy})
+
+
+def shared_payload_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each distinct logo once, with the number of customers that hold it.
+
+    Writes ``customers``, which hold the logo's SHA-256 in its place, and
+    ``library``, which is returned. Only one customer's copy of each logo is
+    read again for its bytes; logos are counted by fingerprint.
+    """
+    out_dir = out_dir or new_run_dir(spark, "shared-payloads")
+    clean = clean_customers(spark, data_dir)
+    print_of = F.sha2("c_companylogo", 256)
+    clean.withColumn("logo_sha256", print_of).drop("c_companylogo").write.parquet(f"{out_dir}/customers")
+    held = (spark.read.parquet(f"{out_dir}/customers").where("logo_sha256 is not null").groupBy("logo_sha256")
+            .agg(F.count(F.lit(1)).alias("customers"), F.min(CUSTOMER_KEY).alias(CUSTOMER_KEY)))
+    known = (read_table(spark, data_dir, "blob_library").groupBy(F.sha2("blob_binary", 256).alias("logo_sha256"))
+             .agg(F.min("id").alias("library_id")))
+    library = (clean.select(CUSTOMER_KEY, "c_companylogo")
+               .join(sized_broadcast(held.join(known, "logo_sha256", "left")), CUSTOMER_KEY)
+               .select("logo_sha256", F.octet_length("c_companylogo").cast("bigint").alias("logo_bytes"), "customers",
+                       "library_id", F.col("c_companylogo").alias("data")))
+    library.write.parquet(f"{out_dir}/library")
+    return spark.read.parquet(f"{out_dir}/library")

@@ -84,6 +84,13 @@ TRACE_EVENTS_SCHEMA = T.StructType([
     T.StructField("row_count", T.LongType()),
 ])
 
+UPDATE_ARRIVALS_SCHEMA = T.StructType([
+    T.StructField("arrival_id", T.LongType()),
+    T.StructField("batch_id", T.LongType()),
+    T.StructField("update_id", T.LongType()),
+    T.StructField("arrived_at", T.TimestampNTZType()),
+])
+
 SCHEMAS: dict[str, T.StructType] = {
     "customers": CUSTOMERS_SCHEMA,
     "customer_updates": CUSTOMER_UPDATES_SCHEMA,
@@ -92,6 +99,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "run_log": RUN_LOG_SCHEMA,
     "log_records": LOG_RECORDS_SCHEMA,
     "trace_events": TRACE_EVENTS_SCHEMA,
+    "update_arrivals": UPDATE_ARRIVALS_SCHEMA,
 }
 
 
