@@ -17,6 +17,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spillway.session import written
+
 # Largest number of rows a helper table may have to be broadcast. A table of a
 # few keys per row is at most a few tens of MB at this bound.
 BROADCAST_ROW_LIMIT = 2_000_000
@@ -95,11 +97,14 @@ def split_repeats(df: DataFrame, key: str | list[str],
     byte. Only rows of repeated keys are shuffled; their full-row distinct is
     hash-partitioned on the whole row, so a hot key with many differing rows
     spreads over all tasks, and its exact copies collapse map-side.
+
+    The repeated keys and their distinct rows are written once, so that each
+    use of a result reads ``df`` once.
     """
     keys = _keys(key)
     present = df.where(_key_present(keys))
     null_key_rows = df.where(~_key_present(keys))
-    repeated = repeated_keys(df, keys)
+    repeated = written(repeated_keys(df, keys), "repeated-keys")
     # Every helper table below has at most one row per repeated key, so one
     # count bounds them all.
     small = fits(repeated, broadcast_limit)
@@ -107,7 +112,7 @@ def split_repeats(df: DataFrame, key: str | list[str],
     repeated = hint(repeated)
 
     single = present.join(repeated, keys, "left_anti")
-    suspects = present.join(repeated, keys, "left_semi").dropDuplicates()
+    suspects = written(present.join(repeated, keys, "left_semi").dropDuplicates(), "repeated-rows")
     per_key = suspects.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_distinct"))
     per_key = hint(per_key.join(repeated, keys, "inner"))
     repeats_only = suspects.join(per_key.where(F.col("n_distinct") == 1).select(*keys), keys, "left_semi")

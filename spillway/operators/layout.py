@@ -1,7 +1,7 @@
 """File layout: clustered and covering copies, row locations, per-file reports.
 
 A row's address is the data file that holds it and its position in that file
-(``_metadata.file_name`` and ``_metadata.row_index`` of the Parquet scan). The
+(``_metadata.file_path`` and ``_metadata.row_index`` of the Parquet scan). The
 metadata columns belong to the file scan, so they are selected straight after
 the read, before any join or aggregate.
 """
@@ -31,24 +31,24 @@ def write_clustered(df: DataFrame, path: str, by: list[str], rows_per_file: int,
 
 
 def with_location(df: DataFrame) -> DataFrame:
-    """Add ``file_name``, ``row_index`` and ``address`` ('file:row') to a
+    """Add ``file_path``, ``row_index`` and ``address`` ('file:row') to a
     freshly read Parquet DataFrame."""
-    return (df.withColumn("file_name", F.col("_metadata.file_name"))
+    return (df.withColumn("file_path", F.col("_metadata.file_path"))
             .withColumn("row_index", F.col("_metadata.row_index"))
-            .withColumn("address", F.format_string("%s:%d", F.col("file_name"), F.col("row_index"))))
+            .withColumn("address", F.format_string("%s:%d", F.col("file_path"), F.col("row_index"))))
 
 
 def rows_per_file(df: DataFrame) -> DataFrame:
     """Row count per data file of a freshly read Parquet DataFrame."""
-    return (df.select(F.col("_metadata.file_name").alias("file_name"))
-            .groupBy("file_name").agg(F.count(F.lit(1)).alias("rows")))
+    return (df.select(F.col("_metadata.file_path").alias("file_path"))
+            .groupBy("file_path").agg(F.count(F.lit(1)).alias("rows")))
 
 
 def file_fill(df: DataFrame, width: F.Column, target_bytes: int) -> DataFrame:
     """Per data file: rows, data bytes used (sum of ``width``), bytes still
     free against ``target_bytes`` (negative when over) and the fill ratio."""
-    per_file = (df.select(F.col("_metadata.file_name").alias("file_name"), width.alias("__w"))
-                .groupBy("file_name")
+    per_file = (df.select(F.col("_metadata.file_path").alias("file_path"), width.alias("__w"))
+                .groupBy("file_path")
                 .agg(F.count(F.lit(1)).alias("rows"), F.sum("__w").cast("bigint").alias("used_bytes")))
     return (per_file
             .withColumn("target_bytes", F.lit(target_bytes).cast("bigint"))

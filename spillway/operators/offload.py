@@ -174,71 +174,13 @@ def write_bucketed(df: DataFrame, table: str, path: str, key: list[str], buckets
     return df.sparkSession.table(table)
 
 
-def offload_rows(df: DataFrame, layout: RowLayout, limit: int = ROW_LIMIT, chunk_size: int = CHUNK_BYTES,
-                 movable: list[str] | None = None, force: list[str] | None = None) -> DataFrame:
-    """Base rows and side chunks of :func:`offload` in one DataFrame, from one
-    pass over ``df``.
-
-    Each input row becomes one ``table = 'base'`` row (its base columns in the
-    struct ``base``) and one ``table = 'side'`` row per chunk of each moved
-    value (key, ``column_name``, ``placement``, ``seq``, ``total_bytes``,
-    ``data``). Written with :func:`write_offload_once`, the payload table is
-    scanned once for both outputs.
-    """
-    force = list(force or [])
-    key = list(layout.key)
-    placed = with_placement(df, layout, limit, movable=movable, force=force)
-    variable = layout.variable
-    base_cols = []
-    for name in df.columns:
-        if name in force:
-            continue
-        if name in variable:
-            base_cols.append(F.when(_moved(name), F.lit(None).cast(df.schema[name].dataType))
-                             .otherwise(F.col(name)).alias(name))
-        else:
-            base_cols.append(F.col(name))
-    moved_list = F.filter(F.array(*[F.when(_moved(n), F.lit(n)) for n in variable]), lambda x: x.isNotNull())
-    base = F.struct(*base_cols, moved_list.alias(MOVED))
-    no_base = F.lit(None).cast(placed.select(base.alias("b")).schema["b"].dataType)
-    entries = [F.struct(F.lit("base").alias("table"), base.alias("base"),
-                        F.lit(None).cast("string").alias("column_name"),
-                        F.lit(None).cast("string").alias("placement"),
-                        F.lit(None).cast("binary").alias("value"))]
-    for name in variable:
-        entries.append(F.when(_moved(name), F.struct(
-            F.lit("side").alias("table"), no_base.alias("base"), F.lit(name).alias("column_name"),
-            F.col(placement_col(name)).alias("placement"), _as_binary(df, name).alias("value"))))
-    # Flatten the entry before splitting values into chunks, so each chunk
-    # row carries only the columns it needs.
-    rows = (placed.select(*key, F.explode(F.filter(F.array(*entries), lambda e: e.isNotNull())).alias("e"))
-            .select(*key, "e.table", "e.base", "e.column_name", "e.placement", "e.value"))
-    side = F.col("table") == "side"
-    total = F.octet_length(F.col("value")).cast("bigint")
-    pieces = F.when(side, F.greatest(F.lit(1), F.ceil(total / F.lit(chunk_size)))).otherwise(F.lit(1))
-    with_seq = (rows.withColumn("total_bytes", F.when(side, total))
-                .withColumn("seq", F.explode(F.sequence(F.lit(1), pieces.cast("int")))))
-    data = F.when(side, F.substring(F.col("value"), (F.col("seq") - 1) * chunk_size + 1, chunk_size))
-    return with_seq.select("table", *key, "base", "column_name", "placement",
-                           F.when(side, F.col("seq")).alias("seq"), "total_bytes", data.alias("data"))
-
-
-def write_offload_once(rows: DataFrame, path: str) -> tuple[str, str]:
-    """Write :func:`offload_rows` output in one job, partitioned by table:
-    the base table lands in ``path/table=base`` and the side table in
-    ``path/table=side``; both appear together when the job commits."""
-    rows.write.partitionBy("table").parquet(path)
-    return f"{path}/table=base", f"{path}/table=side"
-
-
-def read_offload(spark, path: str, key: list[str]) -> tuple[DataFrame, DataFrame]:
-    """``(base, side)`` from a folder written by :func:`write_offload_once`.
-
-    Each side is a partition filter on the ``table`` column, so only its own
-    folder is read, and a table without rows (nothing moved) is simply empty.
-    """
-    both = spark.read.parquet(path)
-    fields = [f.name for f in both.schema["base"].dataType.fields]
-    base = both.where(F.col("table") == "base").select(*[F.col(f"base.{c}").alias(c) for c in fields])
-    side = both.where(F.col("table") == "side").select(*key, *SIDE_COLUMNS)
+def write_offload(df: DataFrame, layout: RowLayout, base_path: str, side_path: str, limit: int = ROW_LIMIT,
+                  movable: list[str] | None = None, force: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """:func:`offload` ``df``, write the base and the side table to their own
+    paths, anywhere, and read both back. No row is sorted or shuffled for it."""
+    parts = offload(df, layout, limit, movable=movable, force=force)
+    paths = (base_path, side_path)
+    for part, path in zip(parts, paths, strict=True):
+        part.write.parquet(path)
+    base, side = (df.sparkSession.read.schema(part.schema).parquet(path) for part, path in zip(parts, paths, strict=True))
     return base, side

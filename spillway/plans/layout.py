@@ -6,10 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spillway.operators import layout
-from spillway.operators.offload import offload_rows, write_offload_once
+from spillway.operators.offload import write_offload
 from spillway.operators.placement import CUSTOMERS, row_width
 from spillway.plans.common import CUSTOMER_KEY, clean_customers, customers
-from spillway.session import new_run_dir, path_exists
+from spillway.session import new_run_dir
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
@@ -41,7 +41,7 @@ def covering_copy_by_nation(spark: SparkSession, data_dir: str, rows_per_file: i
 def row_locator(spark: SparkSession, data_dir: str) -> DataFrame:
     """File and position of each stored customer row, and 'file:row'."""
     return (layout.with_location(customers(spark, data_dir))
-            .select(CUSTOMER_KEY, "file_name", "row_index", "address"))
+            .select(CUSTOMER_KEY, "file_path", "row_index", "address"))
 
 
 def rows_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,9 +59,6 @@ def file_inventory(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Every data file of the offloaded base table and its side table, with
     storage class and size on disk (file contents are not read)."""
     out_dir = out_dir or new_run_dir(spark, "inventory")
-    base_path, side_path = write_offload_once(offload_rows(clean_customers(spark, data_dir), CUSTOMERS),
-                                              f"{out_dir}/offload")
-    tables = {"base": (base_path, "in_row")}
-    if path_exists(spark, side_path):
-        tables["side"] = (side_path, "out_of_row")
-    return layout.file_inventory(spark, tables)
+    base, side = f"{out_dir}/base", f"{out_dir}/side"
+    write_offload(clean_customers(spark, data_dir), CUSTOMERS, base, side)
+    return layout.file_inventory(spark, {"base": (base, "in_row"), "side": (side, "out_of_row")})

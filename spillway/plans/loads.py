@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from spillway.functions.text import datediff_ms, format_ms
 from spillway.operators.keys import repeated_keys, with_one_row
-from spillway.operators.offload import offload_rows, read_offload, write_offload_once
+from spillway.operators.offload import write_offload
 from spillway.operators.placement import CUSTOMERS
 from spillway.operators.tables import create_table, insert_select, new_version_path, reload_table
 from spillway.plans.common import CUSTOMER_KEY, customer_quarantine, customers, customers_split
@@ -186,9 +186,10 @@ def customer_bulk_copy(spark: SparkSession, data_dir: str, mode: str = "omit", o
 
 
 def separate_location_load(spark: SparkSession, data_dir: str, name: str = "separate_location_load", n: int = 0,
-                           small: int = 0, out_dir: str | None = None) -> DataFrame:
+                           small: int = 0, out_dir: str | None = None, side_dir: str | None = None) -> DataFrame:
     """Load customers 1..n with a picture, holding every value that does not
-    fit its row in a side table at its own path. Returns the side table."""
+    fit its row in a side table, which may lie anywhere. Returns the side
+    table; each load writes a new version of both."""
     out_dir = out_dir or new_run_dir(spark, "separate-load")
     log_path = f"{out_dir}/run_log"
     if not path_exists(spark, log_path):
@@ -196,12 +197,11 @@ def separate_location_load(spark: SparkSession, data_dir: str, name: str = "sepa
     rows, n = rows_to_load(spark, data_dir, n, quarantine_path=new_version_path(f"{out_dir}/quarantine"))
     loaded = with_picture(rows, read_table(spark, data_dir, "blob_library"), picture_id(small))
     start = _now()
-    # One job writes both: base rows to offload/table=base, the values that
-    # do not fit to offload/table=side.
-    write_offload_once(offload_rows(loaded, CUSTOMERS), f"{out_dir}/offload")
+    _, side = write_offload(loaded, CUSTOMERS, new_version_path(f"{out_dir}/base"),
+                            new_version_path(side_dir or f"{out_dir}/side"))
     end = _now()
     record_run(spark, log_path, name, n, start, end)
-    return read_offload(spark, f"{out_dir}/offload", [CUSTOMER_KEY])[1]
+    return side
 
 
 def load_variant_runs(spark: SparkSession, data_dir: str, n: int = 1000, out_dir: str | None = None) -> DataFrame:
@@ -216,7 +216,9 @@ def load_variant_runs(spark: SparkSession, data_dir: str, n: int = 1000, out_dir
     results = []
     # The rows to load are the same for every variant; each variant writes a
     # fresh, empty target.
-    rows, _ = rows_to_load(spark, data_dir, n)
+    selected, _ = rows_to_load(spark, data_dir, n)
+    selected.write.parquet(f"{out_dir}/rows")
+    rows = spark.read.schema(selected.schema).parquet(f"{out_dir}/rows")
     for pid in (SMALL_PICTURE_ID, LARGE_PICTURE_ID):
         for location in ("default", "separate"):
             variant = f"picture {pid}, {location} location"
@@ -228,8 +230,7 @@ def load_variant_runs(spark: SparkSession, data_dir: str, n: int = 1000, out_dir
                 loaded.write.parquet(f"{target}/base")
                 rows_written = spark.read.parquet(f"{target}/base")
             else:
-                write_offload_once(offload_rows(loaded, CUSTOMERS), f"{target}/offload")
-                rows_written = read_offload(spark, f"{target}/offload", [CUSTOMER_KEY])[0]
+                rows_written, _ = write_offload(loaded, CUSTOMERS, f"{target}/base", f"{target}/side")
             end = _now()
             elapsed_ms = int((time.perf_counter() - t0) * 1000)
             record_run(spark, log_path, variant, n, start, end)

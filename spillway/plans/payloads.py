@@ -11,11 +11,9 @@ from spillway.operators.chunks import chunk_faults, explode_chunks
 from spillway.operators.keys import sized_broadcast
 from spillway.operators.offload import (
     offload,
-    offload_rows,
-    read_offload,
     rehydrate,
     write_bucketed,
-    write_offload_once,
+    write_offload,
 )
 from spillway.operators.placement import CHUNK_BYTES, CUSTOMERS, ROW_LIMIT, with_placement
 from spillway.operators.reports import footprint_by_class, footprint_in_row
@@ -35,14 +33,6 @@ def payload_chunking(spark: SparkSession, data_dir: str, size: int = CHUNK_BYTES
         CUSTOMER_KEY, "seq", "chunk_bytes", "total_bytes", "data")
 
 
-def write_offload(base: DataFrame, side: DataFrame, base_path: str, side_path: str) -> tuple[str, str]:
-    """Write base and side tables to their own paths; the paths are returned
-    only after both writes succeeded."""
-    base.write.parquet(base_path)
-    side.write.parquet(side_path)
-    return base_path, side_path
-
-
 def wide_column_offload(spark: SparkSession, data_dir: str, limit: int = ROW_LIMIT,
                         out_dir: str | None = None) -> DataFrame:
     """Move name, address and comment values out of over-limit customer rows.
@@ -53,11 +43,10 @@ def wide_column_offload(spark: SparkSession, data_dir: str, limit: int = ROW_LIM
     """
     out_dir = out_dir or new_run_dir(spark, "wide-column-offload")
     df = clean_customers(spark, data_dir)
-    write_offload_once(offload_rows(df, CUSTOMERS, limit, movable=TEXT_COLUMNS), f"{out_dir}/offload")
+    _, side = write_offload(df, CUSTOMERS, f"{out_dir}/base", f"{out_dir}/side", limit, movable=TEXT_COLUMNS)
     still_over = (with_placement(df, CUSTOMERS, limit, movable=TEXT_COLUMNS)
                   .where(F.col("over_limit_after")).select(CUSTOMER_KEY, "width", "width_after"))
     still_over.write.parquet(f"{out_dir}/still_over_limit")
-    _, side = read_offload(spark, f"{out_dir}/offload", [CUSTOMER_KEY])
     return side.select(CUSTOMER_KEY, "column_name", "seq", "total_bytes", "data")
 
 
@@ -65,16 +54,13 @@ def offload_customers(spark: SparkSession, data_dir: str, out_dir: str, limit: i
                       force: list[str] | None = None, buckets: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Offload clean customers under ``out_dir`` and read both tables back.
 
-    By default one job writes both, base rows to ``offload/table=base`` and
-    side chunks to ``offload/table=side``, from a single scan. With
-    ``buckets``, both are written as catalog tables bucketed on the key, so
-    restoring them later needs no shuffle.
+    With ``buckets``, both are written as catalog tables bucketed on the key,
+    so restoring them later needs no shuffle.
     """
+    clean = clean_customers(spark, data_dir)
     if not buckets:
-        rows = offload_rows(clean_customers(spark, data_dir), CUSTOMERS, limit, force=force)
-        write_offload_once(rows, f"{out_dir}/offload")
-        return read_offload(spark, f"{out_dir}/offload", [CUSTOMER_KEY])
-    base, side = offload(clean_customers(spark, data_dir), CUSTOMERS, limit, force=force)
+        return write_offload(clean, CUSTOMERS, f"{out_dir}/base", f"{out_dir}/side", limit, force=force)
+    base, side = offload(clean, CUSTOMERS, limit, force=force)
     tag = uuid.uuid4().hex[:8]
     return (write_bucketed(base, f"customers_base_{tag}", f"{out_dir}/base", [CUSTOMER_KEY], buckets),
             write_bucketed(side, f"customers_side_{tag}", f"{out_dir}/side", [CUSTOMER_KEY], buckets,

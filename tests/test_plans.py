@@ -66,9 +66,9 @@ def test_layout_reports_agree_with_the_table(spark, data_root):
     total = scans.scan_with_payload(spark, data_dir).count()
     located = layout.row_locator(spark, data_dir)
     assert located.count() == total
-    assert located.select("file_name", "row_index").distinct().count() == total
-    first = located.orderBy("file_name", "row_index").first()
-    assert first["address"] == f"{first['file_name']}:{first['row_index']}"
+    assert located.select("file_path", "row_index").distinct().count() == total
+    first = located.orderBy("file_path", "row_index").first()
+    assert first["address"] == f"{first['file_path']}:{first['row_index']}"
     assert layout.rows_per_file(spark, data_dir).agg(F.sum("rows")).first()[0] == total
     fill = layout.file_fill_report(spark, data_dir, target_bytes=1_000_000).collect()
     with_payload = [r for r in scans.scan_cost_report(spark, data_dir).collect() if r["column_set"] == "with_payload"]
