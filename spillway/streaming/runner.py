@@ -70,16 +70,24 @@ def _committed_attempt(spark: SparkSession, epoch_dir: str) -> str | None:
     return None
 
 
-def latest_snapshot(spark: SparkSession, sink: str) -> DataFrame:
-    """The output of the newest committed epoch under ``sink`` (complete
-    mode: the whole current result). Only one attempt folder is read."""
+def newest_epoch(spark: SparkSession, sink: str) -> tuple[int, str] | None:
+    """Number and folder of the newest committed epoch under ``sink``, if any."""
     epochs = sorted((int(d.split("=", 1)[1]) for d in list_subdirs(spark, sink) if d.startswith("epoch=")),
                     reverse=True)
     for epoch in epochs:
         attempt = _committed_attempt(spark, f"{sink}/epoch={epoch}")
         if attempt:
-            return spark.read.parquet(attempt)
-    raise ValueError(f"no committed epoch under {sink}")
+            return epoch, attempt
+    return None
+
+
+def latest_snapshot(spark: SparkSession, sink: str) -> DataFrame:
+    """The output of the newest committed epoch under ``sink`` (complete
+    mode: the whole current result). Only one attempt folder is read."""
+    newest = newest_epoch(spark, sink)
+    if newest is None:
+        raise ValueError(f"no committed epoch under {sink}")
+    return spark.read.parquet(newest[1])
 
 
 def all_snapshots(spark: SparkSession, sink: str) -> DataFrame:

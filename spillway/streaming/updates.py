@@ -6,17 +6,21 @@ state. Taking a maximum is idempotent and order-free, so repeated or late
 updates change the state only when they beat the current winner, and the
 result equals the batch merge whatever the micro-batch sizes. Each epoch's
 changed winners are written to a new ``winners/epoch=N/attempt=<id>`` folder;
-the current table is the base version with all winners applied.
+the current table is the base version with all winners applied. From time to
+time the winners so far are folded into one version, so that reading the table
+does not slow down with the number of epochs behind it.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spillway.operators.keys import sized_broadcast
 from spillway.operators.updates import UpdateSpec, apply_winners, update_reasons
-from spillway.streaming.runner import all_snapshots, start_append, start_snapshots
+from spillway.streaming.runner import all_snapshots, newest_epoch, start_append, start_snapshots
 
 
 def start_update_stream(updates: DataFrame, quarantined_keys: DataFrame, spec: UpdateSpec, out_dir: str,
@@ -41,14 +45,38 @@ def start_update_stream(updates: DataFrame, quarantined_keys: DataFrame, spec: U
     return q1, q2
 
 
-def current_table(spark: SparkSession, base: DataFrame, out_dir: str, spec: UpdateSpec) -> DataFrame:
-    """The base table with every streamed winner applied.
+def current_winners(spark: SparkSession, out_dir: str, spec: UpdateSpec) -> DataFrame:
+    """The winning update per key and column: the newest folded version and
+    the epochs after it. Later epochs hold newer maxima, so the maximum wins."""
+    written = all_snapshots(spark, f"{out_dir}/winners")
+    columns = [spec.key, "column_name", "win"]
+    folded = newest_epoch(spark, f"{out_dir}/folded")
+    if folded:
+        last, path = folded
+        written = (written.where(F.col("epoch") > last).select(*columns)
+                   .unionByName(spark.read.parquet(path).select(*columns)))
+    return written.groupBy(spec.key, "column_name").agg(F.max("win").alias("win"))
+
+
+def fold_winners(spark: SparkSession, out_dir: str, spec: UpdateSpec, min_epochs: int = 16) -> bool:
+    """Write the winners of all finished epochs as one version, if at least
+    ``min_epochs`` have come since the last; True when one was written.
 
-    Later epochs hold newer maxima, so the maximum over all written epochs is
-    the current winner per key and column.
+    The epochs stay where they are. One that is replayed later has the same
+    rows, so a version that already holds it stays right.
     """
-    written = all_snapshots(spark, f"{out_dir}/winners")
-    per_column = written.groupBy(spec.key, "column_name").agg(F.max("win").alias("win"))
+    newest = newest_epoch(spark, f"{out_dir}/winners")
+    folded = newest_epoch(spark, f"{out_dir}/folded")
+    if newest is None or newest[0] - (folded[0] if folded else -1) < min_epochs:
+        return False
+    current_winners(spark, out_dir, spec).write.parquet(
+        f"{out_dir}/folded/epoch={newest[0]}/attempt={uuid.uuid4().hex[:12]}")
+    return True
+
+
+def current_table(spark: SparkSession, base: DataFrame, out_dir: str, spec: UpdateSpec) -> DataFrame:
+    """The base table with every streamed winner applied."""
+    per_column = current_winners(spark, out_dir, spec)
     aggs = []
     for col, field in spec.columns.items():
         value = F.struct(*[F.col("win")[o].alias(o) for o in spec.order], F.col("win")[field].alias("value"))

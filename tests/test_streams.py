@@ -28,7 +28,7 @@ from spillway.streaming.runner import (
     start_session,
     start_snapshots,
 )
-from spillway.streaming.updates import current_table, start_update_stream
+from spillway.streaming.updates import current_table, fold_winners, start_update_stream
 
 
 def write_parts(spark, df, folder, parts, repeat_rows=0):
@@ -126,6 +126,9 @@ def test_update_stream_equals_batch_merge(spark, data_root, scratch):
         stream = read_stream(spark, f"{scratch}/src", CUSTOMER_UPDATES_SCHEMA, max_files_per_trigger=1)
         for q in start_update_stream(stream, refused, CUSTOMER_UPDATES, f"{scratch}/out"):
             run_to_end(q)
+        # The second version takes in the first and the epochs since.
+        assert fold_winners(spark, f"{scratch}/out", CUSTOMER_UPDATES, min_epochs=2)
+        assert not fold_winners(spark, f"{scratch}/out", CUSTOMER_UPDATES, min_epochs=1)
     streamed = current_table(spark, split.clean, f"{scratch}/out", CUSTOMER_UPDATES)
     batch, _ = merge_updates(split.clean, updates, CUSTOMER_UPDATES, refused)
     digest = [F.sha2(F.to_json(F.struct(F.col("c_custkey"), F.hex("c_companylogo"), "c_name", "c_address",
