@@ -2,10 +2,11 @@
 
 Words become templates: numbers, units and names turn into typed placeholders,
 all others are lower-cased and lose their punctuation. Windows of several
-template words are joined by hash. Where enough of an item lines up with a
-document, the words behind the placeholders must agree: each word of the item
-stands for one and the same word of the document throughout. A question with
-new numbers or names passes this check, a chance likeness does not.
+template words are joined by hash. Where enough words of an item stand unchanged
+in a document, it is a copy. Where they only line up, the words behind the
+placeholders must agree: each word of the item stands for one and the same word
+of the document throughout. A question with new numbers or names passes this
+check, a chance likeness does not.
 """
 
 from __future__ import annotations
@@ -131,10 +132,11 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, key: str = "doc_id", te
              .select("key", "item", (F.col("at") - F.col("item_at")).alias("at_word"), "item_words", pairs.alias("w"))
              .select(*copy, "w.*"))
     # First per word of the item: does it always stand for the same word?
-    each = words.groupBy(*copy, "theirs").agg(F.count_distinct("place").alias("n"), F.min("ours").alias("a"),
-                                              F.max("ours").alias("b"))
-    return (each.groupBy(*copy).agg(F.sum("n").alias("matched_words"), F.max(F.col("a") != F.col("b")).alias("torn"),
-                                    F.sum(F.when(F.col("a") != F.col("theirs"), F.col("n")).otherwise(0)).alias("changed_words"))
-            .where((F.col("matched_words") >= F.least("item_words", F.lit(LEAST_WORDS))) & ~F.col("torn"))
+    each = words.groupBy(*copy, "theirs").agg(
+        F.count_distinct("place").alias("n"), F.count_distinct(F.when(F.col("ours") == F.col("theirs"), F.col("place"))).alias("same"),
+        (F.min("ours") != F.max("ours")).alias("torn"))
+    least = F.least("item_words", F.lit(LEAST_WORDS))
+    return (each.groupBy(*copy).agg(F.sum("n").alias("matched_words"), F.sum("same").alias("same"), F.max("torn").alias("torn"))
+            .where((F.col("same") >= least) | (F.col("matched_words") >= least) & ~F.col("torn"))
             .select(F.col("key").alias(key), F.col("item").alias(item_key), "at_word", "matched_words", "item_words",
-                    "changed_words"))
+                    (F.col("matched_words") - F.col("same")).alias("changed_words")))

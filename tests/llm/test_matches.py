@@ -37,21 +37,35 @@ def test_copies_and_new_parameters_are_leaks_but_chance_likeness_is_not(spark):
     rng = random.Random(9)
     other = lambda n: " ".join("".join(rng.choice("bcdfgaeiou") for _ in range(6)) for _ in range(n))
     new = ITEM.replace("Anna", "Maria").replace("Peter", "Omar").replace("12", "31").replace("apples", "apples")
-    torn = ITEM.replace("Anna", "Maria", 1).replace("5", "8")
-    texts = [f"{other(40)} {ITEM} {other(30)}", f"{other(9)}\n{new}", torn, other(300), ITEM.upper().lower()[:30], None, "",
+    edited = ITEM.replace("Anna", "Maria", 1).replace("5", "8")
+    texts = [f"{other(40)} {ITEM} {other(30)}", f"{other(9)}\n{new}", edited, other(300), ITEM.upper().lower()[:30], None, "",
              f"{ITEM} {other(5)} {ITEM}", f"{other(3)} {' '.join(ITEM.split()[:14])} {other(50)}"]
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, item_id int")
     items = spark.createDataFrame([(7, ITEM), (8, other(60)), (9, "too short"), (10, None), (None, other(20))],
                                   "item_id long, text string")
     rows = decontamination.benchmark_matches(docs, items).collect()
     found = sorted((r.doc_id, r.item_id, r.at_word) for r in rows)
-    assert found == [(0, 7, 40), (1, 7, 9), (7, 7, 0), (7, 7, len(ITEM.split()) + 5), (8, 7, 3)]
+    assert found == [(0, 7, 40), (1, 7, 9), (2, 7, 0), (7, 7, 0), (7, 7, len(ITEM.split()) + 5), (8, 7, 3)]
     changed = {r.doc_id: r.changed_words for r in rows}
-    assert changed[0] == 0 and changed[1] == 5
+    assert changed[0] == 0 and changed[1] == 5 and changed[2] == 2
     assert decontamination.benchmark_matches(docs.limit(0), items).count() == 0
     assert decontamination.benchmark_matches(docs, items.limit(0)).count() == 0
 
 
+def copies(spark, item: str, texts: list[str]) -> list[int]:
+    """Which of the texts hold a copy of the item, each once per copy."""
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    return sorted(r.doc_id for r in decontamination.benchmark_matches(docs, items).collect())
+
+
+def test_new_names_must_agree_where_few_words_are_unchanged(spark):
+    # Made up for this test.
+    item = "Tom met Ann and Ann met Tom while Tom saw Ann near Bern in 1990"
+    assert copies(spark, item, ["Kim met Lea and Lea met Kim while Kim saw Lea near Rome in 2001",
+                                "Kim met Lea and Eva met Kim while Kim saw Lea near Rome in 2001"]) == [0]
+
+
 def test_licences_are_found_in_any_wording_and_place(spark):
     rng = random.Random(10)
     other = lambda n: " ".join("".join(rng.choice("bcdfgaeiou") for _ in range(6)) for _ in range(n))
