@@ -2,7 +2,8 @@
 
 Words become templates: numbers, units and names turn into typed placeholders,
 all others are lower-cased and lose their punctuation. Windows of several
-template words are joined by hash. Where enough words of an item stand unchanged
+template words are joined by hash, and so are windows in which names, or all
+words, stay: names cannot be told in a copy in capitals or small letters. Where enough words of an item stand unchanged
 in a document, it is a copy. Where they only line up, the words behind the
 placeholders must agree: each word of the item stands for one and the same word
 of the document throughout. A question with new numbers or names passes this
@@ -12,6 +13,7 @@ check, a chance likeness does not.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -45,39 +47,44 @@ FILTER_BITS = 22
 KNOWN_WORDS = 100_000
 
 
-def template_word(word: str) -> tuple[str, str]:
-    """A word without outer punctuation, in lower case, and its template form."""
+def word_forms(word: str) -> tuple[str, str, str]:
+    """A word in lower case without outer punctuation, the same with numbers and
+    units as placeholders, and the same with names as placeholders too."""
     core = word.strip(OUTER_MARKS)
-    plain = core.lower()
+    plain = core.casefold()
     if NUMBER.fullmatch(core):
-        return plain, "<number>"
+        return plain, "<number>", "<number>"
     if plain in UNITS:
-        return plain, "<unit>"
+        return plain, "<unit>", "<unit>"
     if len(core) > 1 and core[0].isupper() and core[1:].islower():
-        return plain, "<name>"
-    return plain, plain
+        return plain, plain, "<name>"
+    return plain, plain, plain
 
 
-class _Templates(dict):
-    """A hash of each word's template, for up to a number of words met. Its
-    lowest bit tells whether the template is a placeholder."""
+class _Forms(dict):
+    """A number for each word met, and under it a hash of each of its forms. A
+    hash's lowest bit tells whether the form is a placeholder."""
+
+    def __init__(self) -> None:
+        self.hashes = array("Q"), array("Q"), array("Q")
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= KNOWN_WORDS:
-            self.clear()
-        form = template_word(word.decode("utf-8", "replace"))[1]
-        found = self[word] = xxhash.xxh3_64_intdigest(form) & ~1 | (form[:1] == "<")
+        forms = word_forms(word.decode("utf-8", "replace"))
+        for place, (hashes, form) in enumerate(zip(self.hashes, forms, strict=True)):
+            hashes.append(xxhash.xxh3_64_intdigest(form) & ~1 | (place > 0 and form[:1] == "<"))
+        found = self[word] = len(self)
         return found
 
 
 def template_windows(docs: DataFrame, key: str, text: str, wanted: np.ndarray | None = None) -> DataFrame:
-    """``key``, at (the first word's number), window (a hash), plain (the words)
-    and n_words (of the text) of all windows, or of those that ``wanted`` flags."""
+    """``key``, at (the first word's number), window (a hash), plain (hashes of
+    the words) and n_words (of the text) of all windows, or of those that
+    ``wanted`` flags. Windows are taken of each form of the words."""
     limit_text_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(wanted)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, flags = _Templates(), shared.value
+        known, flags = _Forms(), shared.value
         for batch in batches:
             for first, texts in text_chunks(batch):
                 row, at, window, plain, count = [], [], [], [], []
@@ -86,26 +93,33 @@ def template_windows(docs: DataFrame, key: str, text: str, wanted: np.ndarray |
                     n = len(words) - WINDOW_WORDS + 1
                     if n < 1:
                         continue
-                    starts = np.arange(n)
-                    templates = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
-                    hashes = run_hashes(templates, starts, starts + WINDOW_WORDS)
-                    slots = np.concatenate([[0], np.cumsum((templates & np.uint64(1)).astype(np.int64))])
-                    kept = slots[WINDOW_WORDS:] - slots[:-WINDOW_WORDS] <= WINDOW_WORDS - LEAST_LITERALS
-                    if flags is not None:
-                        kept &= flags[hashes >> np.uint64(64 - FILTER_BITS)]
-                    for s in np.flatnonzero(kept).tolist():
-                        row.append(i)
-                        at.append(s)
-                        window.append(hashes[s])
-                        plain.append([template_word(w.decode("utf-8", "replace"))[0] for w in words[s:s + WINDOW_WORDS]])
-                        count.append(len(words))
+                    if len(known) >= KNOWN_WORDS:
+                        known = _Forms()
+                    numbers = np.fromiter(map(known.__getitem__, words), np.int64, len(words))
+                    forms = [np.frombuffer(hashes, np.uint64)[numbers] for hashes in known.hashes]
+                    starts, before = np.arange(n), None
+                    for templates in forms:
+                        hashes = run_hashes(templates, starts, starts + WINDOW_WORDS)
+                        slots = np.concatenate([[0], np.cumsum((templates & np.uint64(1)).astype(np.int64))])
+                        kept = slots[WINDOW_WORDS:] - slots[:-WINDOW_WORDS] <= WINDOW_WORDS - LEAST_LITERALS
+                        if before is not None:  # the same in both forms
+                            kept &= hashes != before
+                        before = hashes
+                        if flags is not None:
+                            kept &= flags[hashes >> np.uint64(64 - FILTER_BITS)]
+                        for s in np.flatnonzero(kept).tolist():
+                            row.append(i)
+                            at.append(s)
+                            window.append(hashes[s])
+                            plain.append(forms[0][s:s + WINDOW_WORDS].view(np.int64))
+                            count.append(len(words))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(row, pa.int64())), pa.array(at, pa.int32()),
-                     pa.array(np.array(window, np.uint64).view(np.int64)), pa.array(plain, pa.list_(pa.string())),
+                     pa.array(np.array(window, np.uint64).view(np.int64)), pa.array(plain, pa.list_(pa.int64())),
                      pa.array(count, pa.int32())], names=["key", "at", "window", "plain", "n_words"])
 
     kind = docs.schema[key].dataType.simpleString()
-    return docs.select(key, text).mapInArrow(rows, f"key {kind}, at int, window long, plain array<string>, n_words int")
+    return docs.select(key, text).mapInArrow(rows, f"key {kind}, at int, window long, plain array<long>, n_words int")
 
 
 def benchmark_matches(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text",

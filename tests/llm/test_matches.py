@@ -66,6 +66,16 @@ def test_new_names_must_agree_where_few_words_are_unchanged(spark):
                                 "Kim met Lea and Eva met Kim while Kim saw Lea near Rome in 2001"]) == [0]
 
 
+def test_copies_match_whatever_their_case(spark):
+    # Made up for this test. No eight words of it are without a name.
+    item = "Near Bern we met Tom and Ann who saw Kim and Lea go past Ulm with Max and Eva"
+    texts = [item.upper(), item.lower(), item.title(), f"{item} 12 times".upper()]
+    assert copies(spark, item, texts) == [0, 1, 2, 3]
+    assert copies(spark, f"{item} for 12 days".lower(), [f"{item} for 31 days".upper()]) == [0]
+    assert copies(spark, "Tom has 12 red and 7 blue pens but Ann has 5 green ones",
+                  ["TOM HAS 31 RED AND 8 BLUE PENS BUT ANN HAS 6 GREEN ONES"]) == [0]
+
+
 def test_licences_are_found_in_any_wording_and_place(spark):
     rng = random.Random(10)
     other = lambda n: " ".join("".join(rng.choice("bcdfgaeiou") for _ in range(6)) for _ in range(n))
