@@ -7,7 +7,8 @@ words, stay: names cannot be told in a copy in capitals or small letters. Where
 in a document, it is a copy. Where they only line up, the words behind the
 placeholders must agree: each word of the item stands for one and the same word
 of the document throughout. A question with new numbers or names passes this
-check, a chance likeness does not.
+check, a chance likeness does not. Inserted and dropped words shift the rest of a
+copy, so the words of neighbouring alignments count together.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spillway.llm.common import limit_text_batches, saved, text_chunks
@@ -147,10 +148,26 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, key: str = "doc_id", te
              .select(*copy, "w.*"))
     # First per word of the item: does it always stand for the same word?
     each = words.groupBy(*copy, "theirs").agg(
-        F.count_distinct("place").alias("n"), F.count_distinct(F.when(F.col("ours") == F.col("theirs"), F.col("place"))).alias("same"),
+        F.collect_set("place").alias("lined"),
+        F.collect_set(F.when(F.col("ours") == F.col("theirs"), F.col("place"))).alias("same"),
         (F.min("ours") != F.max("ours")).alias("torn"))
-    least = F.least("item_words", F.lit(LEAST_WORDS))
-    return (each.groupBy(*copy).agg(F.sum("n").alias("matched_words"), F.sum("same").alias("same"), F.max("torn").alias("torn"))
-            .where((F.col("same") >= least) | (F.col("matched_words") >= least) & ~F.col("torn"))
-            .select(F.col("key").alias(key), F.col("item").alias(item_key), "at_word", "matched_words", "item_words",
-                    (F.col("matched_words") - F.col("same")).alias("changed_words")))
+    every = lambda lists: F.array_distinct(F.flatten(F.collect_list(lists)))
+    lines = each.groupBy(*copy).agg(every("lined").alias("lined"), every("same").alias("same"), F.max("torn").alias("torn"))
+    # Then per copy: alignments that follow each other closely are parts of one.
+    order = Window.partitionBy("key", "item").orderBy("at_word")
+    parts = (lines.withColumn("apart", (F.col("at_word") - F.lag("at_word").over(order) >= WINDOW_WORDS).cast("int"))
+             .withColumn("copy", F.coalesce(F.sum("apart").over(order), F.lit(0)))
+             .withColumn("sure", F.when(F.col("torn"), F.col("same")).otherwise(F.col("lined"))))
+
+    def count(places: str) -> Column:
+        """Words of the item, but no more than those of the document."""
+        spots = F.transform(places, lambda place: place + F.col("at_word"))
+        return F.least(F.size(every(places)), F.size(every(spots))).alias(places)
+
+    return (parts.groupBy("key", "item", "item_words", "copy")
+            .agg(F.min_by("at_word", F.struct(F.array_min("lined"), "at_word")).alias("first"),
+                 *map(count, ["lined", "same", "sure"]))
+            .where(F.greatest("same", "sure") >= F.least("item_words", F.lit(LEAST_WORDS)))
+            .select(F.col("key").alias(key), F.col("item").alias(item_key), F.col("first").alias("at_word"),
+                    F.col("lined").alias("matched_words"), "item_words",
+                    (F.col("lined") - F.col("same")).alias("changed_words")))

@@ -76,6 +76,17 @@ def test_copies_match_whatever_their_case(spark):
                   ["TOM HAS 31 RED AND 8 BLUE PENS BUT ANN HAS 6 GREEN ONES"]) == [0]
 
 
+def test_inserted_and_dropped_words_do_not_hide_a_copy(spark):
+    # Made up for this test: words that each stand once.
+    item = [f"{a}{b}" for a in ("ka", "lo", "mi", "nu") for b in ("ra", "se", "ti", "vo", "zu")]
+    text = lambda *parts: " ".join(" ".join(p) for p in parts)
+    texts = [text(item[:10], ["quite"], item[10:]), text(item[:8], item[10:]), text(item[:10], ["one", "two", "three"], item[10:]),
+             text(item[:10], ["far"] * 40, item[10:]), text(item, item), text(item[:9])]
+    assert copies(spark, " ".join(item), texts) == [0, 1, 2, 4, 4]
+    # Eight words of a text are not more because an item repeats them.
+    assert copies(spark, "very " * 15 + "good", ["very " * 8 + "bad"]) == []
+
+
 def test_licences_are_found_in_any_wording_and_place(spark):
     rng = random.Random(10)
     other = lambda n: " ".join("".join(rng.choice("bcdfgaeiou") for _ in range(6)) for _ in range(n))
