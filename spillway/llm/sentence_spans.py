@@ -1,11 +1,14 @@
 """Removing repeated passages, by sliding spans of several sentences.
 
-A text is parted after words that end a sentence or clause, and after about one
-word in sixteen chosen by its hash, so that lists and run-on text are parted as
-well. A parting depends on its word alone: a passage is parted the same way in
-whatever text it stands. A span starts at each parting and takes as many
-sentences as make up the wanted number of words. Spans found before, in a
-document with a smaller key or earlier in the same one, are removed.
+A text is parted after one word at least in every eight: the one with the
+smallest hash, where words that end a sentence or clause come before all others.
+This depends on the neighbouring words alone, so a passage is parted the same way
+in whatever text it stands, but for up to seven words at its edges. From each
+parting, one span reaches forward and one back, each to the nearest parting that
+gives it the wanted number of words. So every repeated passage of 38 words or more
+holds a span at the default length, and of longer ones at most eight words stay at
+either edge. Spans found before, in a document with a smaller key or earlier in the
+same one, are removed.
 """
 
 from __future__ import annotations
@@ -18,24 +21,39 @@ from pyspark.sql import DataFrame
 
 from spillway.llm.common import text_chunks
 from spillway.llm.repeats import Spans, later_spans, without_spans
-from spillway.llm.words import hashed_words, run_hashes
+from spillway.llm.words import Words, hashed_words, run_hashes
 
 SPAN_WORDS = 16
+PARTING_STEPS = (1, 2, 4)  # one parting in each 1 + 1 + 2 + 4 words
 SENTENCE_ENDS = np.isin(np.arange(256), list(b".!?,;:"))
 
 
+def partings(words: Words) -> np.ndarray:
+    """The words after which the texts are parted, their last ones included."""
+    ends_sentence = SENTENCE_ENDS[words.data[words.end - 1]]
+    rank = words.hash >> np.uint64(1) | (~ends_sentence).astype(np.uint64) << np.uint64(63)
+    # The smallest of each window, the last of equal ones, by doubling windows.
+    smallest = np.arange(len(rank))
+    for step in PARTING_STEPS:
+        left, right = smallest[:-step], smallest[step:]
+        smallest = np.where(rank[right] <= rank[left], right, left)
+    within = words.text[:len(smallest)] == words.text[len(words.text) - len(smallest):]
+    parted = np.diff(words.text, append=-1) != 0
+    parted[smallest[within]] = True
+    return np.flatnonzero(parted)
+
+
 def sentence_spans(texts: list[bytes], span_words: int) -> tuple[np.ndarray, Spans]:
     """The spans of several texts, each with the number of its text."""
     words = hashed_words(texts)
-    parted = SENTENCE_ENDS[words.data[words.end - 1]] | (words.hash % np.uint64(16) == 0)
-    last = np.flatnonzero(np.diff(words.text, append=-1))  # of each text with words
-    first = np.concatenate([[0], last[:-1] + 1])[:len(last)]
-    parted[last] = True
-    edges = np.flatnonzero(parted) + 1
-    starts = np.union1d(edges[:-1], first).astype(np.int64)
-    at = np.searchsorted(edges, starts + span_words)
-    ends = edges[np.minimum(at, len(edges) - 1)] if len(edges) else edges
-    whole = (at < len(edges)) & (words.text[np.maximum(ends - 1, 0)] == words.text[starts]) if len(starts) else []
+    edges = np.concatenate([[0], partings(words) + 1])
+    forward = np.searchsorted(edges, edges + span_words)
+    back = np.searchsorted(edges, edges - span_words, "right") - 1
+    each = np.arange(len(edges))
+    pairs = np.concatenate([np.stack([each, forward], 1)[forward < len(edges)], np.stack([back, each], 1)[back >= 0]])
+    first, last = np.divmod(np.unique(pairs @ [len(edges), 1]), len(edges))
+    starts, ends = edges[first], edges[last]
+    whole = words.text[starts] == words.text[ends - 1] if len(starts) else []
     starts, ends = starts[whole], ends[whole]
     text = words.text[starts]
     # A removal takes the blanks after the span along.

@@ -66,15 +66,30 @@ def test_passages_go_from_later_documents_only(spark):
         first.setdefault(p, i)
     later = {i for i, p in holds.items() if first[p] != i}
     caught = {i for i in range(400) if got[i].n_removed}
-    assert caught <= later and len(caught) >= 0.93 * len(later)
+    assert caught == later
     for i in caught:  # nothing but words of the passage is gone
         kept, whole = got[i].text.split(), dict(docs)[i].split()
-        assert len(whole) - len(kept) <= 60
+        assert 60 - 2 * 8 <= len(whole) - len(kept) <= 60
         assert [w for w in whole if w not in passages[holds[i]]] == [w for w in kept if w not in passages[holds[i]]]
-    assert len(got[1002].text) < 0.2 * len(docs[1][1]) and len(got[1003].text) < 200
+    assert got[1002].text == "" and len(got[1003].text) < 200
     assert (got[1000].text, got[1001].text, got[None].text) == (None, "", docs[1][1])
 
 
+def test_every_long_passage_shares_spans_wherever_it_stands():
+    rng = random.Random(12)
+    for n in range(300):
+        passage = made_up_words(rng, 51) if n % 3 else made_up_words(rng, n % 4 + 1) * 51
+        spans = []
+        for _ in range(2):
+            before = made_up_words(rng, rng.randint(0, 40))
+            text = " ".join([*before, *passage[:51], *made_up_words(rng, rng.randint(0, 40))]).encode()
+            _, (hashes, start, end) = sentence_spans.sentence_spans([b"", text, b"one"], 16)
+            spans.append({h: (len(text[:a].split()) - len(before), len(text[:b].split()) - len(before))
+                          for h, a, b in zip(hashes.tolist(), start.tolist(), end.tolist(), strict=True)})
+        shared = {i for h in spans[0].keys() & spans[1].keys() for i in range(*spans[1][h])}
+        assert len(shared) >= (51 - 2 * 8 if n % 3 else 16)
+
+
 def test_a_word_hashes_the_same_anywhere():
     rng = random.Random(6)
     texts = [" ".join(made_up_words(rng, 50)).encode() for _ in range(20)] + [b"", b" \t", b"one"]
