@@ -17,6 +17,7 @@ from spillway.llm import (
     language_id,
     license_scan,
     line_windows,
+    manifest,
     packing,
     quality_rules,
     sentence_spans,
@@ -95,3 +96,22 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return (sharding.assign_shards(documents(spark, data_dir), 8)
             .select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                     F.lit(None).cast("int").alias("grown_shard")))
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every document in a hash tree over all of them, and whether
+    its proof still leads to the root after a trial change.
+
+    The change removes the line breaks of about half the documents, chosen by
+    id. Those that have any then fail, and all others pass."""
+    docs = documents(spark, data_dir)
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    chosen = F.crc32(F.col("doc_id").cast("string")) % 2 == 0
+    rows = docs.select("doc_id", "source", manifest.record_digest(*fields, F.col("text")).alias("digest"),
+                       F.when(chosen & F.contains("text", F.lit("\n")),
+                              manifest.record_digest(*fields, F.translate("text", "\n", ""))).alias("changed"))
+    proofs = manifest.dataset_proofs(rows, "source", ["doc_id"])
+    folded = manifest.root_from(F.coalesce("changed", "digest"), F.col("path"))
+    return (proofs.select("doc_id", F.col("digest").alias("leaf"), "subroot", "root",
+                          manifest.siblings_digest(F.col("path")).alias("proof_sha256"), folded.alias("folded_root"))
+            .withColumn("verified", F.col("folded_root") == F.col("root")))
