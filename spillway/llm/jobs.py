@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from spillway.llm import (
     byte_repeats,
     decontamination,
+    divergence,
     language_id,
     license_scan,
     line_windows,
@@ -115,3 +116,9 @@ def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return (proofs.select("doc_id", F.col("digest").alias("leaf"), "subroot", "root",
                           manifest.siblings_digest(F.col("path")).alias("proof_sha256"), folded.alias("folded_root"))
             .withColumn("verified", F.col("folded_root") == F.col("root")))
+
+
+def source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far apart the words of the sources of each language are, and which
+    words are typical of each source."""
+    return divergence.source_divergence(documents(spark, data_dir))
