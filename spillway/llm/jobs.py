@@ -20,6 +20,7 @@ from spillway.llm import (
     line_windows,
     manifest,
     packing,
+    personal_data,
     quality_rules,
     sentence_spans,
     sharding,
@@ -122,3 +123,16 @@ def source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far apart the words of the sources of each language are, and which
     words are typical of each source."""
     return divergence.source_divergence(documents(spark, data_dir))
+
+
+def personal_data_found(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data in every document: how much of each kind the rules find,
+    a digest of where, and all spans with those that the tagger adds, as text."""
+    docs = documents(spark, data_dir)
+    found = docs.select("doc_id", personal_data.personal_data(docs, personal_data.train(docs)).alias("found"))
+    ruled = F.filter("found", lambda s: ~s["learned"])
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    kinds = F.transform(ruled, lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}")
+              for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed(ruled), 256).alias("base_sha256"), listed("found").alias("spans"))
