@@ -11,8 +11,10 @@ epoch, and nothing written earlier is ever deleted.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spillway.session import list_subdirs, path_exists
@@ -97,6 +99,32 @@ def all_snapshots(spark: SparkSession, sink: str) -> DataFrame:
     return spark.read.parquet(sink)
 
 
+def merged_epochs(spark: SparkSession, sink: str, folded: str, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What the epochs under ``sink`` (update mode) come to: ``merge`` makes one
+    row of a key's rows. Starts from the newest version under ``folded``, if any,
+    and takes the later epochs only."""
+    written, newest = all_snapshots(spark, sink), newest_epoch(spark, folded)
+    if newest:
+        written = written.where(F.col("epoch") > newest[0])
+    written = written.drop("epoch", "attempt")
+    return merge(written.unionByName(spark.read.parquet(newest[1])) if newest else written)
+
+
+def fold_epochs(spark: SparkSession, sink: str, folded: str, merge: Callable[[DataFrame], DataFrame],
+                min_epochs: int = 16) -> bool:
+    """Write :func:`merged_epochs` as one version under ``folded``, if at least
+    ``min_epochs`` have come since the last; True when one was written.
+
+    The epochs stay where they are. One that is replayed later has the same
+    rows, so a version that already holds it stays right.
+    """
+    newest, last = newest_epoch(spark, sink), newest_epoch(spark, folded)
+    if newest is None or newest[0] - (last[0] if last else -1) < min_epochs:
+        return False
+    merged_epochs(spark, sink, folded, merge).write.parquet(f"{folded}/epoch={newest[0]}/attempt={uuid.uuid4().hex[:12]}")
+    return True
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for an available-now query to finish, re-raising its failure."""
     query.awaitTermination()

@@ -13,14 +13,14 @@ does not slow down with the number of epochs behind it.
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spillway.operators.keys import sized_broadcast
 from spillway.operators.updates import UpdateSpec, apply_winners, update_reasons
-from spillway.streaming.runner import all_snapshots, newest_epoch, start_append, start_snapshots
+from spillway.streaming.runner import fold_epochs, merged_epochs, start_append, start_snapshots
 
 
 def start_update_stream(updates: DataFrame, quarantined_keys: DataFrame, spec: UpdateSpec, out_dir: str,
@@ -46,32 +46,18 @@ def start_update_stream(updates: DataFrame, quarantined_keys: DataFrame, spec: U
 
 
 def current_winners(spark: SparkSession, out_dir: str, spec: UpdateSpec) -> DataFrame:
-    """The winning update per key and column: the newest folded version and
-    the epochs after it. Later epochs hold newer maxima, so the maximum wins."""
-    written = all_snapshots(spark, f"{out_dir}/winners")
-    columns = [spec.key, "column_name", "win"]
-    folded = newest_epoch(spark, f"{out_dir}/folded")
-    if folded:
-        last, path = folded
-        written = (written.where(F.col("epoch") > last).select(*columns)
-                   .unionByName(spark.read.parquet(path).select(*columns)))
-    return written.groupBy(spec.key, "column_name").agg(F.max("win").alias("win"))
+    """The winning update per key and column over all epochs written so far."""
+    return merged_epochs(spark, f"{out_dir}/winners", f"{out_dir}/folded", _latest(spec))
+
+
+def _latest(spec: UpdateSpec) -> Callable[[DataFrame], DataFrame]:
+    return lambda rows: rows.groupBy(spec.key, "column_name").agg(F.max("win").alias("win"))
 
 
 def fold_winners(spark: SparkSession, out_dir: str, spec: UpdateSpec, min_epochs: int = 16) -> bool:
     """Write the winners of all finished epochs as one version, if at least
-    ``min_epochs`` have come since the last; True when one was written.
-
-    The epochs stay where they are. One that is replayed later has the same
-    rows, so a version that already holds it stays right.
-    """
-    newest = newest_epoch(spark, f"{out_dir}/winners")
-    folded = newest_epoch(spark, f"{out_dir}/folded")
-    if newest is None or newest[0] - (folded[0] if folded else -1) < min_epochs:
-        return False
-    current_winners(spark, out_dir, spec).write.parquet(
-        f"{out_dir}/folded/epoch={newest[0]}/attempt={uuid.uuid4().hex[:12]}")
-    return True
+    ``min_epochs`` have come since the last; True when one was written."""
+    return fold_epochs(spark, f"{out_dir}/winners", f"{out_dir}/folded", _latest(spec), min_epochs)
 
 
 def current_table(spark: SparkSession, base: DataFrame, out_dir: str, spec: UpdateSpec) -> DataFrame:

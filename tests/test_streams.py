@@ -16,6 +16,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from spillway.operators.updates import CUSTOMER_UPDATES, merge_updates
+from spillway.plans import events as plans
 from spillway.plans.common import customers_split
 from spillway.sources import read_stream, read_table
 from spillway.sources.tables import CUSTOMER_UPDATES_SCHEMA, TRACE_EVENTS_SCHEMA
@@ -134,3 +135,39 @@ def test_update_stream_equals_batch_merge(spark, data_root, scratch):
     digest = [F.sha2(F.to_json(F.struct(F.col("c_custkey"), F.hex("c_companylogo"), "c_name", "c_address",
                                         "c_comment", F.col("c_acctbal").cast("string"))), 256)]
     assert sorted(streamed.select(*digest).collect()) == sorted(batch.select(*digest).collect())
+
+
+def test_page_histogram_keeps_a_bitmap_per_block_and_survives_restarts(spark, data_root, scratch):
+    """Negative, far apart and repeated event numbers; files that arrive later."""
+    first = events_df(spark, data_root)
+    far = first.withColumn("event_seq", F.when(F.col("event_seq") % 2 == 0, -F.col("event_seq"))
+                           .otherwise(F.col("event_seq") + 5_000_000_000))
+    source = f"{scratch}/trace_events.parquet"
+    paths = write_parts(spark, first, source, 3, repeat_rows=80)
+    late = write_parts(spark, far.union(first.limit(50)), f"{scratch}/more", 2)
+
+    def expected(events):
+        kept = events.where((F.col("event_name") == ev.PAGE_WRITE) & (F.col("database_name") == "ErpLab"))
+        return {tuple(r) for r in kept.groupBy("file_id").agg(F.count_distinct("event_seq")).collect()}
+
+    publish(paths)
+    run = lambda: plans.page_write_histogram(spark, scratch, out_dir=f"{scratch}/out")
+    assert {tuple(r) for r in run().collect()} == expected(first)
+    assert {tuple(r) for r in run().collect()} == expected(first)
+    for i, path in enumerate(late):
+        os.link(path.replace("/more/", "/more-staged/"), f"{source}/later-{i}.parquet")
+    assert {tuple(r) for r in run().collect()} == expected(first.unionByName(far))
+    # One state row for each block of event numbers and data file.
+    blocks = ev.event_blocks(read_stream(spark, source, TRACE_EVENTS_SCHEMA), F.col("event_name") == ev.PAGE_WRITE, "file_id")
+    query = start_snapshots(blocks, f"{scratch}/count/sink", f"{scratch}/count/checkpoint", mode="update")
+    run_to_end(query)
+    files = first.where(F.col("event_name") == ev.PAGE_WRITE).select("file_id").distinct().count()
+    assert max(p.stateOperators[0].numRowsTotal for p in query.recentProgress if p.stateOperators) <= 3 * files
+
+
+def test_named_session_replaces_its_namesake_and_can_restart_from_zero(spark, data_root, scratch):
+    data = os.path.join(data_root, "sf0.001")
+    want = {tuple(r) for r in plans.page_write_histogram(spark, data).collect()}
+    for mode in ("resume", "resume", "reset"):
+        got = plans.event_session_restart(spark, data, mode=mode, sessions_root=f"{scratch}/sessions")
+        assert {tuple(r) for r in got.collect()} == want
