@@ -20,7 +20,7 @@ def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def _table(name: str) -> str:
+def quoted_table(name: str) -> str:
     """A table name of one to three parts, each quoted."""
     return ".".join(_quote(part) for part in name.split("."))
 
@@ -31,9 +31,10 @@ def new_version_path(path: str) -> str:
 
 
 def create_table(spark: SparkSession, name: str, schema: T.StructType, path: str,
-                 defaults: dict[str, str] | None = None, replace: bool = True) -> str:
+                 defaults: dict[str, str] | None = None, replace: bool = True, partition_by: str | None = None) -> str:
     """Create an empty Parquet catalog table ``name`` in a new version folder
-    under ``path``. A schema named before the table is made if it is absent.
+    under ``path``, partitioned by its last column if ``partition_by`` names it.
+    A schema named before the table is made if it is absent.
 
     ``defaults`` maps a column to a SQL literal (for example ``"X'00'"``); an
     insert that leaves the column out of its column list stores that value.
@@ -41,7 +42,7 @@ def create_table(spark: SparkSession, name: str, schema: T.StructType, path: str
     (dropping a table with a location keeps its files). Returns the name.
     """
     if "." in name:
-        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_table(name.rpartition('.')[0])}")
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted_table(name.rpartition('.')[0])}")
     defaults = defaults or {}
     cols = []
     for f in schema.fields:
@@ -50,9 +51,10 @@ def create_table(spark: SparkSession, name: str, schema: T.StructType, path: str
             col += f" DEFAULT {defaults[f.name]}"
         cols.append(col)
     if replace:
-        spark.sql(f"DROP TABLE IF EXISTS {_table(name)}")
+        spark.sql(f"DROP TABLE IF EXISTS {quoted_table(name)}")
     location = new_version_path(path)
-    spark.sql(f"CREATE TABLE {_table(name)} ({', '.join(cols)}) USING parquet LOCATION '{location}'")
+    parts = f"PARTITIONED BY ({_quote(partition_by)}) " if partition_by else ""
+    spark.sql(f"CREATE TABLE {quoted_table(name)} ({', '.join(cols)}) USING parquet {parts}LOCATION '{location}'")
     return name
 
 
@@ -66,7 +68,7 @@ def insert_select(spark: SparkSession, table: str, df: DataFrame, columns: list[
     view = f"insert_src_{uuid.uuid4().hex[:12]}"
     df.createOrReplaceTempView(view)
     try:
-        target = _table(table) + (f" ({', '.join(_quote(c) for c in columns)})" if columns else "")
+        target = quoted_table(table) + (f" ({', '.join(_quote(c) for c in columns)})" if columns else "")
         select = ", ".join(_quote(c) for c in (columns or df.columns))
         spark.sql(f"INSERT INTO {target} SELECT {select} FROM {_quote(view)}")
     finally:
@@ -185,33 +187,39 @@ def update_from(df: DataFrame, source: DataFrame, where: Column,
         return df, False
     if n > 1:
         raise ValueError("update source has more than one row")
-    joined = with_one_row(df, source.select(*[F.col(c).alias(f"__src_{c}") for c in set(assignments.values())]), "left")
+    # Only the rows to change meet the new value, which may be large.
     cond = F.coalesce(where, F.lit(False))
-    out = joined.withColumns({
-        target: F.when(cond, F.col(f"__src_{source_col}").cast(df.schema[target].dataType)).otherwise(F.col(target))
-        for target, source_col in assignments.items()})
-    return out.select(*df.columns), True
+    source = source.select(*[F.col(c).alias(f"__src_{c}") for c in set(assignments.values())])
+    changed = with_one_row(df.where(cond), source, "left").withColumns({
+        target: F.col(f"__src_{source_col}").cast(df.schema[target].dataType) for target, source_col in assignments.items()})
+    return df.where(~cond).unionByName(changed.select(*df.columns)), True
 
 
 def drop_table(spark: SparkSession, name: str) -> None:
     """Drop catalog table ``name`` if it exists (its files at an external
     location stay in place)."""
-    spark.sql(f"DROP TABLE IF EXISTS {_table(name)}")
+    spark.sql(f"DROP TABLE IF EXISTS {quoted_table(name)}")
 
 
-def reload_table(spark: SparkSession, name: str, df: DataFrame, schema: T.StructType, path: str,
-                 recreate: bool = False, defaults: dict[str, str] | None = None) -> None:
-    """Replace all rows of ``name`` with ``df``, never appending to old rows.
+def empty_table(spark: SparkSession, name: str, schema: T.StructType, path: str, recreate: bool = False,
+                defaults: dict[str, str] | None = None) -> None:
+    """Leave ``name`` without rows.
 
     With ``recreate`` (or when the table does not exist) the definition is
-    rebuilt; otherwise it is kept and the table is emptied by pointing it at
-    a new, empty version folder under ``path``. Either way the previous
-    version's files stay where they were, readable until they are cleaned up
-    by whoever owns them.
+    rebuilt; otherwise it is kept and the table is pointed at a new, empty
+    version folder under ``path``. Either way the previous version's files stay
+    where they were, readable until they are cleaned up by whoever owns them.
     """
     if recreate or not spark.catalog.tableExists(name):
         create_table(spark, name, schema, path, defaults=defaults, replace=True)
     else:
-        spark.sql(f"ALTER TABLE {_table(name)} SET LOCATION '{new_version_path(path)}'")
+        spark.sql(f"ALTER TABLE {quoted_table(name)} SET LOCATION '{new_version_path(path)}'")
         spark.catalog.refreshTable(name)
+
+
+def reload_table(spark: SparkSession, name: str, df: DataFrame, schema: T.StructType, path: str,
+                 recreate: bool = False, defaults: dict[str, str] | None = None) -> None:
+    """Replace all rows of ``name`` with ``df``, never appending to old rows
+    (see :func:`empty_table`)."""
+    empty_table(spark, name, schema, path, recreate, defaults)
     insert_select(spark, name, df.select(*schema.names))

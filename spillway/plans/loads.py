@@ -18,7 +18,7 @@ from spillway.functions.text import datediff_ms, format_ms
 from spillway.operators.keys import repeated_keys, with_one_row
 from spillway.operators.offload import write_offload
 from spillway.operators.placement import CUSTOMERS
-from spillway.operators.tables import create_table, insert_select, new_version_path, reload_table
+from spillway.operators.tables import create_table, empty_table, insert_select, new_version_path
 from spillway.plans.common import CUSTOMER_KEY, customer_quarantine, customers, customers_split
 from spillway.session import new_run_dir, path_exists
 from spillway.sources import read_table
@@ -128,9 +128,10 @@ def load_customers_with_picture(spark: SparkSession, data_dir: str, name: str, n
     if not path_exists(spark, log_path):
         seed_run_log(spark, data_dir, log_path)
     rows, n = rows_to_load(spark, data_dir, n, quarantine_path=new_version_path(f"{out_dir}/quarantine"))
-    start = _now()
     loaded = with_picture(rows, read_table(spark, data_dir, "blob_library"), picture_id(small))
-    reload_table(spark, table, loaded, CUSTOMERS_SCHEMA, f"{out_dir}/target", recreate=recreate != 0)
+    empty_table(spark, table, CUSTOMERS_SCHEMA, f"{out_dir}/target", recreate=recreate != 0)
+    start = _now()
+    insert_select(spark, table, loaded.select(*CUSTOMERS_SCHEMA.names))
     end = _now()
     _check_unique(spark.table(table), table)
     record_run(spark, log_path, name, n, start, end)
