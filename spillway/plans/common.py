@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spillway.operators.keys import KeyedSplit, split_repeats
+from spillway.operators.tables import new_version_path
+from spillway.session import list_subdirs, path_exists
 from spillway.sources import read_table
 
 CUSTOMER_KEY = "c_custkey"
@@ -32,3 +34,14 @@ def customer_quarantine(split: KeyedSplit) -> DataFrame:
     'null_key'."""
     return (split.conflict_rows.withColumn("reason", F.lit("conflicting_key"))
             .unionByName(split.null_key_rows.dropDuplicates().withColumn("reason", F.lit("null_key"))))
+
+
+def written_once(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """The complete version of a table under ``path``, written from ``df`` if an
+    earlier run has left none."""
+    for version in list_subdirs(spark, path):
+        if path_exists(spark, f"{path}/{version}/_SUCCESS"):
+            return spark.read.schema(df.schema).parquet(f"{path}/{version}")
+    version = new_version_path(path)
+    df.write.parquet(version)
+    return spark.read.schema(df.schema).parquet(version)

@@ -10,6 +10,7 @@ epoch, and nothing written earlier is ever deleted.
 
 from __future__ import annotations
 
+import functools
 import uuid
 from collections.abc import Callable
 
@@ -48,12 +49,14 @@ def start_append(df: DataFrame, sink: str, checkpoint: str, name: str | None = N
 
 
 def start_snapshots(df: DataFrame, sink: str, checkpoint: str, mode: str = "complete", name: str | None = None,
-                    latency: str | None = None, available_now: bool = True) -> StreamingQuery:
-    """Start ``df`` writing each epoch's output to ``sink/epoch=N``."""
+                    latency: str | None = None, available_now: bool = True,
+                    shape: Callable[[DataFrame], DataFrame] = lambda batch: batch) -> StreamingQuery:
+    """Start ``df`` writing each epoch's output, or what ``shape`` makes of it, to
+    ``sink/epoch=N``."""
     use_rocksdb_state(df.sparkSession)
 
     def write_epoch(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.parquet(f"{sink}/epoch={epoch_id}/attempt={uuid.uuid4().hex[:12]}")
+        shape(batch).write.parquet(f"{sink}/epoch={epoch_id}/attempt={uuid.uuid4().hex[:12]}")
 
     writer = (df.writeStream.outputMode(mode).foreachBatch(write_epoch)
               .option("checkpointLocation", checkpoint))
@@ -103,11 +106,13 @@ def merged_epochs(spark: SparkSession, sink: str, folded: str, merge: Callable[[
     """What the epochs under ``sink`` (update mode) come to: ``merge`` makes one
     row of a key's rows. Starts from the newest version under ``folded``, if any,
     and takes the later epochs only."""
-    written, newest = all_snapshots(spark, sink), newest_epoch(spark, folded)
+    newest, parts = newest_epoch(spark, folded), []
     if newest:
-        written = written.where(F.col("epoch") > newest[0])
-    written = written.drop("epoch", "attempt")
-    return merge(written.unionByName(spark.read.parquet(newest[1])) if newest else written)
+        parts.append(spark.read.parquet(newest[1]))
+    if not newest or newest_epoch(spark, sink):
+        later = all_snapshots(spark, sink)
+        parts.append((later.where(F.col("epoch") > newest[0]) if newest else later).drop("epoch", "attempt"))
+    return merge(functools.reduce(DataFrame.unionByName, parts))
 
 
 def fold_epochs(spark: SparkSession, sink: str, folded: str, merge: Callable[[DataFrame], DataFrame],

@@ -8,6 +8,7 @@ final result compared with a batch computation over the same rows.
 
 from __future__ import annotations
 
+import glob
 import os
 import time
 
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from spillway.operators.updates import CUSTOMER_UPDATES, merge_updates
 from spillway.plans import events as plans
+from spillway.plans import logos
 from spillway.plans.common import customers_split
 from spillway.sources import read_stream, read_table
 from spillway.sources.tables import CUSTOMER_UPDATES_SCHEMA, TRACE_EVENTS_SCHEMA
@@ -171,3 +173,26 @@ def test_named_session_replaces_its_namesake_and_can_restart_from_zero(spark, da
     for mode in ("resume", "resume", "reset"):
         got = plans.event_session_restart(spark, data, mode=mode, sessions_root=f"{scratch}/sessions")
         assert {tuple(r) for r in got.collect()} == want
+
+
+def test_logo_store_is_the_same_however_logos_arrive_and_after_compaction(spark, data_root, scratch):
+    source = os.path.join(data_root, "sf0.001")
+    for name in ("customers", "customer_updates"):
+        os.symlink(os.path.join(source, f"{name}.parquet"), f"{scratch}/{name}.parquet")
+    arrivals = read_table(spark, source, "update_arrivals")
+    paths = write_parts(spark, arrivals, f"{scratch}/update_arrivals.parquet", 5, repeat_rows=100)
+    rows = lambda df: sorted(map(tuple, df.collect()), key=repr)
+    want = rows(logos.current_logo_store(spark, source))
+
+    run = lambda compact_after: logos.current_logo_store(spark, scratch, f"{scratch}/out", max_files_per_trigger=1,
+                                                         compact_after=compact_after)
+    publish(paths[:2])
+    run(100)
+    stored = {f for f in glob.glob(f"{scratch}/out/**/part-*", recursive=True) if "/checkpoint/" not in f}
+    publish(paths[2:])
+    served = rows(run(100))
+    assert served == want and not os.path.exists(f"{scratch}/out/compacted/epoch=4")
+    assert stored <= set(glob.glob(f"{scratch}/out/**/part-*", recursive=True))
+    assert rows(run(1)) == want and os.path.exists(f"{scratch}/out/compacted/epoch=4")
+    compacted = spark.read.parquet(f"{scratch}/out/compacted/epoch=4")
+    assert compacted.groupBy("c_custkey").agg(F.count_distinct("entry").alias("n")).where("n > 1").isEmpty()
