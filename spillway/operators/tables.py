@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spillway.operators.keys import fits, repeated_keys, with_one_row
+from spillway.operators.keys import fits, with_one_row
 from spillway.session import ensure_checkpoint_dir
 
 
@@ -106,27 +106,6 @@ def with_defaults(df: DataFrame, schema: T.StructType, defaults: dict[str, Colum
     return df.select(*out)
 
 
-def with_computed(df: DataFrame, name: str, expr: Column) -> DataFrame:
-    """Add a column derived from others (a computed column)."""
-    return df.withColumn(name, expr)
-
-
-def write_keyed(df: DataFrame, path: str, key: str | list[str], mode: str = "error") -> DataFrame:
-    """Write ``df`` to ``path`` and verify the key is unique in what was written.
-
-    Returns the written table read back. Raises if a key value is NULL or held
-    by more than one row.
-    """
-    df.write.mode(mode).parquet(path)
-    written = df.sparkSession.read.parquet(path)
-    keys = [key] if isinstance(key, str) else list(key)
-    null_keys = written.where(F.greatest(*[F.col(k).isNull() for k in keys]) if len(keys) > 1
-                              else F.col(keys[0]).isNull())
-    if not repeated_keys(written, keys).isEmpty() or not null_keys.isEmpty():
-        raise ValueError(f"key {keys} is not unique in {path}")
-    return written
-
-
 def with_identity(df: DataFrame, order_by: str, name: str = "new_id", seed: int = 1, step: int = 1,
                   start_after: int | None = None, rows_per_partition: int = 1_000_000) -> DataFrame:
     """Number rows densely by ascending ``order_by`` (unique, non-NULL values).

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spillway.functions.text import left_chars, len_chars
 from spillway.operators.keys import sized_broadcast, split_repeats
 
 LSN_PATTERN = r"^[0-9A-Fa-f]{8}:[0-9A-Fa-f]{8}:[0-9A-Fa-f]{4}\z"
@@ -18,7 +19,7 @@ LOB_CONTEXTS = ("LCX_TEXT_MIX", "LCX_TEXT_TREE")
 
 def block_of(lsn: str = "current_lsn") -> F.Column:
     """The LSN without its last five characters (':ssss'), i.e. its log block."""
-    return F.substring(F.col(lsn), F.lit(1), F.length(lsn) - 5)
+    return left_chars(lsn, len_chars(lsn) - 5)
 
 
 def records_once(log: DataFrame) -> DataFrame:

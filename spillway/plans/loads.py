@@ -10,19 +10,22 @@ from __future__ import annotations
 import datetime as dt
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from spillway.functions.text import datediff_ms, format_ms
 from spillway.operators.keys import repeated_keys, with_one_row
 from spillway.operators.offload import write_offload
 from spillway.operators.placement import CUSTOMERS
+from spillway.operators.runlog import publish_runs, read_runs, record_run, start_log
 from spillway.operators.tables import create_table, empty_table, insert_select, new_version_path
 from spillway.plans.common import CUSTOMER_KEY, customer_quarantine, customers, customers_split
-from spillway.session import new_run_dir, path_exists
+from spillway.session import new_run_dir, path_exists, written
 from spillway.sources import read_table
-from spillway.sources.tables import CUSTOMERS_SCHEMA, RUN_LOG_SCHEMA
+from spillway.sources.tables import CUSTOMERS_SCHEMA
 
 SMALL_PICTURE_ID = 1
 LARGE_PICTURE_ID = 2
@@ -34,14 +37,18 @@ def picture_id(small: int) -> int:
     return LARGE_PICTURE_ID if small == 0 else SMALL_PICTURE_ID
 
 
+def library_value(library: DataFrame, library_id: int, column: str = "blob_binary") -> DataFrame:
+    """One payload of the library by id: a one-row (or empty) DataFrame."""
+    return library.where(F.col("id") == F.lit(library_id)).select(column)
+
+
 def with_picture(rows: DataFrame, library: DataFrame, library_id: int) -> DataFrame:
     """Attach library picture ``library_id`` as ``c_companylogo`` to every row.
 
     A missing library row or a NULL picture attaches nothing and the result
     is empty.
     """
-    picture = (library.where((F.col("id") == F.lit(library_id)) & F.col("blob_binary").isNotNull())
-               .select(F.col("blob_binary").alias("c_companylogo")))
+    picture = library_value(library, library_id).dropna().withColumnRenamed("blob_binary", "c_companylogo")
     if picture.count() > 1:
         raise ValueError(f"library id {library_id} is not unique")
     return with_one_row(rows.drop("c_companylogo"), picture)
@@ -62,22 +69,6 @@ def rows_to_load(spark: SparkSession, data_dir: str, n: int,
     return split.clean.where(F.col(CUSTOMER_KEY).between(1, n)), n
 
 
-def seed_run_log(spark: SparkSession, data_dir: str, log_path: str) -> str:
-    """Start a writable run log at ``log_path`` from the recorded history."""
-    read_table(spark, data_dir, "run_log").write.parquet(log_path)
-    return log_path
-
-
-def record_run(spark: SparkSession, log_path: str, name: str, num_of_rows: int,
-               start: dt.datetime, end: dt.datetime | None) -> int:
-    """Append one run to the log with the next id; return that id."""
-    last = spark.read.schema(RUN_LOG_SCHEMA).parquet(log_path).agg(F.max("id")).first()[0]
-    run_id = (last or 0) + 1
-    spark.createDataFrame([(run_id, name, num_of_rows, start, end)], RUN_LOG_SCHEMA) \
-        .write.mode("append").parquet(log_path)
-    return run_id
-
-
 def run_report(log: DataFrame) -> DataFrame:
     """Every run ordered by id with its duration in milliseconds, as a number
     and formatted with '.' between thousands and ' ms'."""
@@ -97,11 +88,6 @@ def _now() -> dt.datetime:
     return dt.datetime.now(dt.UTC).replace(tzinfo=None)
 
 
-def library_value(library: DataFrame, library_id: int, column: str = "blob_binary") -> DataFrame:
-    """One payload of the library by id: a one-row (or empty) DataFrame."""
-    return library.where(F.col("id") == F.lit(library_id)).select(column)
-
-
 def payload_lookup(spark: SparkSession, data_dir: str, library_id: int = 1) -> DataFrame:
     """The library entry ``library_id``: id, name, picture and string with
     their sizes and SHA-256 digests."""
@@ -126,7 +112,7 @@ def load_customers_with_picture(spark: SparkSession, data_dir: str, name: str, n
     table = table or f"customers_load_{uuid.uuid4().hex[:8]}"
     log_path = f"{out_dir}/run_log"
     if not path_exists(spark, log_path):
-        seed_run_log(spark, data_dir, log_path)
+        start_log(read_table(spark, data_dir, "run_log"), log_path)
     rows, n = rows_to_load(spark, data_dir, n, quarantine_path=new_version_path(f"{out_dir}/quarantine"))
     loaded = with_picture(rows, read_table(spark, data_dir, "blob_library"), picture_id(small))
     empty_table(spark, table, CUSTOMERS_SCHEMA, f"{out_dir}/target", recreate=recreate != 0)
@@ -135,7 +121,7 @@ def load_customers_with_picture(spark: SparkSession, data_dir: str, name: str, n
     end = _now()
     _check_unique(spark.table(table), table)
     record_run(spark, log_path, name, n, start, end)
-    return spark.table(table), run_report(spark.read.schema(RUN_LOG_SCHEMA).parquet(log_path))
+    return spark.table(table), run_report(read_runs(spark, log_path))
 
 
 def customer_payload_load(spark: SparkSession, data_dir: str, name: str = "customer_payload_load", n: int = 0,
@@ -194,7 +180,7 @@ def separate_location_load(spark: SparkSession, data_dir: str, name: str = "sepa
     out_dir = out_dir or new_run_dir(spark, "separate-load")
     log_path = f"{out_dir}/run_log"
     if not path_exists(spark, log_path):
-        seed_run_log(spark, data_dir, log_path)
+        start_log(read_table(spark, data_dir, "run_log"), log_path)
     rows, n = rows_to_load(spark, data_dir, n, quarantine_path=new_version_path(f"{out_dir}/quarantine"))
     loaded = with_picture(rows, read_table(spark, data_dir, "blob_library"), picture_id(small))
     start = _now()
@@ -210,7 +196,7 @@ def load_variant_runs(spark: SparkSession, data_dir: str, n: int = 1000, out_dir
     in rows ('default') and with oversized values at a separate path
     ('separate'); tabulate rows, payload bytes and measured milliseconds."""
     out_dir = out_dir or new_run_dir(spark, "load-variants")
-    log_path = seed_run_log(spark, data_dir, f"{out_dir}/run_log")
+    log_path = start_log(read_table(spark, data_dir, "run_log"), f"{out_dir}/run_log")
     library = read_table(spark, data_dir, "blob_library")
     sizes = {r["id"]: r["n"] for r in library.where(F.col("id").isin(SMALL_PICTURE_ID, LARGE_PICTURE_ID))
              .select("id", F.octet_length("blob_binary").alias("n")).collect()}
@@ -239,3 +225,37 @@ def load_variant_runs(spark: SparkSession, data_dir: str, n: int = 1000, out_dir
             results.append((variant, pid, location, n, rows_loaded, rows_loaded * (sizes.get(pid) or 0), elapsed_ms))
     return spark.createDataFrame(results, "variant string, picture_id bigint, location string, num_of_rows bigint, "
                                           "rows_loaded bigint, payload_bytes bigint, diff_ms bigint")
+
+
+def parallel_load_runs(spark: SparkSession, data_dir: str, loads: int = 4, library_id: int = SMALL_PICTURE_ID,
+                       out_dir: str | None = None, run_log: str | None = None) -> DataFrame:
+    """Load all clean customers with a picture in ``loads`` loads at the same time.
+    Each takes every ``loads``-th key and is recorded as a run of its own.
+
+    Every load writes its own folder of the target, so that none waits for or
+    disturbs another. ``run_log`` names the view of the run log that is made.
+    """
+    out_dir = out_dir or new_run_dir(spark, "parallel-loads")
+    target = new_version_path(f"{out_dir}/target")
+    log_path = f"{out_dir}/run_log"
+    if not path_exists(spark, log_path):
+        start_log(read_table(spark, data_dir, "run_log"), log_path)
+    rows = written(customers_split(spark, data_dir).clean.drop("c_companylogo"), "load-rows")
+    library = read_table(spark, data_dir, "blob_library")
+
+    def load(number: int) -> tuple[int, int]:
+        start = _now()
+        own = rows.where(F.pmod(CUSTOMER_KEY, F.lit(loads)) == number - 1)
+        with_picture(own, library, library_id).select(*CUSTOMERS_SCHEMA.names).write.parquet(f"{target}/load_no={number}")
+        return number, record_run(spark, log_path, f"parallel load {number} of {loads}", own.count(), start, _now())
+
+    with ThreadPoolExecutor(loads) as pool:
+        runs = spark.createDataFrame(list(pool.map(load, range(1, loads + 1))), "load_no int, run_id long")
+    loaded = spark.read.schema(T.StructType([*CUSTOMERS_SCHEMA]).add("load_no", T.IntegerType())).parquet(target)
+    _check_unique(loaded, target)
+    sizes = loaded.groupBy("load_no").agg(F.count("*").alias("n"), F.sum(F.octet_length("c_companylogo")).alias("bytes"))
+    log = publish_runs(spark, log_path, run_log or f"run_log_{uuid.uuid4().hex[:8]}")
+    none = F.lit(0).cast("long")
+    return (runs.join(sizes, "load_no", "left").join(log.select(F.col("id").alias("run_id"), "diff_ms"), "run_id")
+            .select("load_no", "run_id", F.coalesce("n", none).alias("rows_loaded"), F.coalesce("bytes", none).alias("payload_bytes"),
+                    "diff_ms"))

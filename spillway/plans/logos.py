@@ -39,3 +39,25 @@ def current_logo_store(spark: SparkSession, data_dir: str, out_dir: str | None =
     return keys.join(now, CUSTOMER_KEY, "left").select(
         CUSTOMER_KEY, F.octet_length("value").cast("bigint").alias("logo_bytes"), sha256_hex("value").alias("logo_sha256"),
         "update_id")
+
+
+def register_byte_ranges(spark: SparkSession, name: str = "byte_ranges") -> str:
+    """Register the SQL table function ``name(total, size)``: the byte ranges, of at
+    most ``size``, that make up a value of ``total`` bytes. NULL and 0 have none.
+
+    Use it per row: ``FROM t, LATERAL byte_ranges(octet_length(t.value), 8000)``.
+    """
+    spark.sql(f"""CREATE OR REPLACE TEMPORARY FUNCTION {name}(total BIGINT, size INT)
+        RETURNS TABLE (part INT, first_byte BIGINT, last_byte BIGINT)
+        RETURN SELECT CAST(part AS INT), (part - 1) * size, least(part * size, total) - 1
+               FROM (SELECT explode(sequence(1L, (total + size - 1) div size)) AS part) WHERE total > 0""")
+    return name
+
+
+def logo_read_plan(spark: SparkSession, data_dir: str, size: int = 4000) -> DataFrame:
+    """The byte ranges in which to read each customer's logo, so that no reader takes
+    more than ``size`` bytes at once. Customers without a logo, or with an empty one,
+    have none."""
+    function = register_byte_ranges(spark)
+    sizes = customers_split(spark, data_dir).clean.select(CUSTOMER_KEY, F.octet_length(LOGO).alias("n"))
+    return spark.sql(f"SELECT c_custkey, part, first_byte, last_byte FROM {{sizes}}, LATERAL {function}(n, {int(size)})", sizes=sizes)

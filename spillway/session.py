@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on. AQE re-plans joins and coalesces small shuffle
@@ -113,3 +115,24 @@ def list_subdirs(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
+
+
+def make_new_file(spark: SparkSession, path: str) -> bool:
+    """Make an empty file; False if it exists. Of several sessions that try at the
+    same time, one succeeds, given a store that can create a file only if it is new
+    (HDFS can)."""
+    hpath, fs = _hadoop_path(spark, path)
+    fs.mkdirs(hpath.getParent())
+    if fs.getScheme() == "file":  # where Hadoop looks first and creates later
+        try:
+            os.close(os.open(hpath.toUri().getPath(), os.O_CREAT | os.O_EXCL))
+        except FileExistsError:
+            return False
+        return True
+    try:
+        fs.create(hpath, False).close()
+    except Py4JJavaError:
+        if not fs.exists(hpath):
+            raise
+        return False
+    return True
