@@ -81,12 +81,14 @@ class KeyedSplit:
     ``conflicts``: keys held by differing rows, with ``n_rows`` and ``n_distinct``.
     ``conflict_rows``: the distinct rows of those keys.
     ``null_key_rows``: rows whose key is NULL (a keyed table cannot hold them).
+    ``repeated``: keys held by several rows, equal or not, with ``n_rows``.
     """
 
     clean: DataFrame
     conflicts: DataFrame
     conflict_rows: DataFrame
     null_key_rows: DataFrame
+    repeated: DataFrame
 
 
 def split_repeats(df: DataFrame, key: str | list[str],
@@ -123,6 +125,7 @@ def split_repeats(df: DataFrame, key: str | list[str],
         conflicts=conflicts,
         conflict_rows=conflict_rows,
         null_key_rows=null_key_rows,
+        repeated=repeated,
     )
 
 

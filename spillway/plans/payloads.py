@@ -92,41 +92,30 @@ def offload_rehydrate_roundtrip(spark: SparkSession, data_dir: str, out_dir: str
     and out, values moved, and keys whose restored value differs."""
     out_dir = out_dir or new_run_dir(spark, "roundtrip")
     original = clean_customers(spark, data_dir)
-    base, side = offload_customers(spark, data_dir, out_dir)
+    base, side = write_offload(original, CUSTOMERS, f"{out_dir}/base", f"{out_dir}/side")
     restored = rehydrate(base, side, CUSTOMERS, CUSTOMERS_SCHEMA)
     columns = [c for c in CUSTOMERS.names if c != CUSTOMER_KEY]
 
-    def per_column(df: DataFrame, tag: str) -> DataFrame:
-        # One partially aggregated pass, then one row per column.
-        aggs = []
-        for c in columns:
-            aggs += [F.count(F.col(c)).alias(f"v_{c}"),
-                     F.coalesce(F.sum(_value_bytes(c)), F.lit(0)).cast("bigint").alias(f"b_{c}")]
-        args = [F.lit(len(columns))]
-        for c in columns:
-            args += [F.lit(c), F.col(f"v_{c}"), F.col(f"b_{c}")]
-        return df.agg(*aggs).select(F.stack(*args).alias("column_name", f"values_{tag}", f"bytes_{tag}"))
-
-    # Compare restored values with the originals by fingerprint so the join
-    # shuffles fixed-size digests rather than payloads.
+    # Values meet as sizes and fingerprints, so the join shuffles no payload, and each
+    # version is read once for all figures.
     def prints(df: DataFrame, tag: str) -> DataFrame:
-        return df.select(CUSTOMER_KEY, *[F.sha2(F.col(c).cast("binary") if c == "c_companylogo" else
-                                                F.col(c).cast("string"), 256).alias(f"{tag}_{c}")
-                                         for c in columns])
-
-    j = prints(original, "i").join(prints(restored, "o"), CUSTOMER_KEY, "full_outer")
-    counts = j.agg(*[F.count(F.when(~F.col(f"i_{c}").eqNullSafe(F.col(f"o_{c}")), F.lit(1))).alias(f"m_{c}")
-                     for c in columns])
-    stack_args = [F.lit(len(columns))]
+        value = lambda c: F.col(c) if c == "c_companylogo" else F.col(c).cast("string")
+        return df.select(CUSTOMER_KEY, *[F.when(F.col(c).isNotNull(), F.struct(
+            F.sha2(value(c).cast("binary"), 256).alias("print"), _value_bytes(c).alias("bytes"))).alias(f"{c}_{tag}") for c in columns])
+
+    both = prints(original, "in").join(prints(restored, "out"), CUSTOMER_KEY, "full_outer")
+    figures = []
     for c in columns:
-        stack_args += [F.lit(c), F.col(f"m_{c}")]
-    mismatches = counts.select(F.stack(*stack_args).alias("column_name", "mismatches"))
+        for tag in ("in", "out"):
+            side_of = F.col(f"{c}_{tag}")
+            figures += [F.count(side_of), F.coalesce(F.sum(side_of["bytes"]), F.lit(0)).cast("bigint")]
+        figures.append(F.count_if(~F.col(f"{c}_in").eqNullSafe(F.col(f"{c}_out"))))
+    names = ["values_in", "bytes_in", "values_out", "bytes_out", "mismatches"]
+    totals = both.agg(*[x.alias(f"f{i}") for i, x in enumerate(figures)])
+    each = [x for i, c in enumerate(columns) for x in (F.lit(c), *[F.col(f"f{i * len(names) + k}") for k in range(len(names))])]
     moved = side.where(F.col("seq") == 1).groupBy("column_name").agg(F.count(F.lit(1)).alias("moved"))
-    return (per_column(original, "in").join(per_column(restored, "out"), "column_name")
-            .join(moved, "column_name", "left").join(mismatches, "column_name")
-            .select("column_name", "values_in", "bytes_in", "values_out", "bytes_out",
-                    F.coalesce(F.col("moved"), F.lit(0)).cast("bigint").alias("moved"),
-                    F.col("mismatches").cast("bigint").alias("mismatches")))
+    return (totals.select(F.stack(F.lit(len(columns)), *each).alias("column_name", *names)).join(moved, "column_name", "left")
+            .select("column_name", *names[:4], F.coalesce("moved", F.lit(0).cast("bigint")).alias("moved"), "mismatches"))
 
 
 def chunk_integrity(side: DataFrame, size: int = CHUNK_BYTES) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spillway.operators.constraints import ColumnRule, column_violations, rule_codes
-from spillway.operators.keys import key_violations, sized_broadcast, split_repeats
+from spillway.operators.keys import key_violations, split_repeats
 from spillway.operators.tables import with_identity
 from spillway.operators.translog import split_log_export
 from spillway.plans.common import CUSTOMER_KEY, customers
@@ -40,68 +40,36 @@ def column_violation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return column_violations(read_table(spark, data_dir, "wide_rows"), "id", WIDE_ROWS_RULES)
 
 
-def _rule_code_names(rules: list[ColumnRule]) -> list[str]:
-    names = []
-    for r in rules:
-        if r.not_null:
-            names.append(f"null_{r.column}")
-        if r.max_bytes is not None:
-            names.append(f"too_long_{r.column}")
-    return names
+def judged_rows(df: DataFrame, key: str, rules: list[ColumnRule]) -> tuple[DataFrame, DataFrame]:
+    """``(rows, verdicts)`` of a raw keyed table.
 
+    ``rows`` holds each distinct row once with its ``reasons`` for rejection
+    ('null_key', 'duplicate_key' when its key holds differing rows, and the codes of
+    the rules it breaks); without any, it is accepted.
 
-def intake_verdicts(df: DataFrame, key: str, rules: list[ColumnRule]) -> DataFrame:
-    """One verdict per distinct key value (NULL keys form one row).
-
-    Columns: key, ``status`` ('accepted' or 'rejected'), ``reasons`` (sorted
-    codes found in any of the key's rows: 'null_key', 'duplicate_key' when the
-    key holds differing rows, and the rule codes), ``n_rows`` and
-    ``n_distinct``. Row checks run per row; only the key and boolean flags
-    are shuffled, with a partial aggregate per task.
-    """
-    codes = _rule_code_names(rules)
-    per_row = df.select(key, rule_codes(rules).alias("__codes"))
-    per_key = per_row.groupBy(key).agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        *[F.max(F.array_contains("__codes", c)).alias(f"__has_{c}") for c in codes])
-    dups = key_violations(df, key).select(F.col(key).alias("__dk"), F.col("n_distinct").alias("__nd"))
-    joined = per_key.join(sized_broadcast(dups), per_key[key].eqNullSafe(F.col("__dk")), "left")
-    n_distinct = F.coalesce(F.col("__nd"), F.lit(1)).cast("bigint")
-    reasons = F.array(
-        F.when(F.col(key).isNull(), F.lit("null_key")),
-        F.when(n_distinct > 1, F.lit("duplicate_key")),
-        *[F.when(F.col(f"__has_{c}"), F.lit(c)) for c in codes])
-    reasons = F.array_sort(F.filter(reasons, lambda x: x.isNotNull()))
-    return joined.select(
-        key,
-        F.when(F.size(reasons) == 0, F.lit("accepted")).otherwise(F.lit("rejected")).alias("status"),
-        reasons.alias("reasons"),
-        F.col("n_rows").cast("bigint").alias("n_rows"),
-        n_distinct.alias("n_distinct"))
-
-
-def intake_split(df: DataFrame, key: str, rules: list[ColumnRule]) -> tuple[DataFrame, DataFrame]:
-    """``(clean, quarantine)`` rows of a raw keyed table.
-
-    ``clean`` holds one row per accepted key. ``quarantine`` holds each
-    distinct rejected row with its own ``reasons`` ('null_key',
-    'duplicate_key' and the rule codes that row breaks).
+    ``verdicts`` has one row per key, all NULL keys together: ``status`` ('accepted'
+    or 'rejected'), the sorted ``reasons`` of any of its rows, ``n_rows`` and
+    ``n_distinct``. Both come from one search for repeated keys.
     """
-    codes = rule_codes(rules)
-    tagged = df.withColumn("__codes", codes)
-    good = tagged.where(F.col(key).isNotNull() & (F.size("__codes") == 0)).drop("__codes")
     split = split_repeats(df, key)
-    conflict_keys = sized_broadcast(split.conflicts.select(key).withColumn("__dup", F.lit(True)))
-    clean = split_repeats(good, key).clean.join(conflict_keys.select(key), key, "left_anti")
-    flagged = tagged.join(conflict_keys, key, "left")
-    reasons = F.array_sort(F.concat(
-        F.col("__codes"),
-        F.filter(F.array(F.when(F.col(key).isNull(), F.lit("null_key")),
-                         F.when(F.coalesce(F.col("__dup"), F.lit(False)), F.lit("duplicate_key"))),
-                 lambda x: x.isNotNull())))
-    quarantine = (flagged.withColumn("reasons", reasons).where(F.size("reasons") > 0)
-                  .drop("__codes", "__dup").dropDuplicates())
-    return clean, quarantine
+    codes = rule_codes(rules)
+    null_keys = split.null_key_rows.groupBy(*df.columns).agg(F.count("*").alias("n_rows"))
+
+    def tagged(part: DataFrame, *more: str) -> DataFrame:
+        return part.withColumn("reasons", F.array_sort(F.concat(codes, F.array(*map(F.lit, more)).cast("array<string>"))))
+
+    plain, conflicting, nameless = tagged(split.clean), tagged(split.conflict_rows, "duplicate_key"), tagged(null_keys, "null_key")
+    rows = plain.unionByName(conflicting).unionByName(nameless.drop("n_rows"))
+
+    one = F.lit(1).cast("long")
+    single = plain.select(key, "reasons").join(split.repeated, key, "left").select(
+        key, "reasons", F.coalesce("n_rows", one).alias("n_rows"), one.alias("n_distinct"))
+    all_reasons = F.array_sort(F.array_distinct(F.flatten(F.collect_set("reasons")))).alias("reasons")
+    several = conflicting.groupBy(key).agg(all_reasons).join(split.conflicts, key)
+    nulls = nameless.groupBy(key).agg(all_reasons, F.sum("n_rows").alias("n_rows"), F.count("*").alias("n_distinct"))
+    verdicts = single.unionByName(several).unionByName(nulls)
+    status = F.when(F.size("reasons") == 0, "accepted").otherwise("rejected").alias("status")
+    return rows, verdicts.select(key, status, "reasons", "n_rows", "n_distinct")
 
 
 def customer_intake_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -110,10 +78,10 @@ def customer_intake_validation(spark: SparkSession, data_dir: str, out_dir: str
     return one verdict per key."""
     df = customers(spark, data_dir)
     out_dir = out_dir or new_run_dir(spark, "customer-intake")
-    clean, quarantine = intake_split(df, CUSTOMER_KEY, CUSTOMER_RULES)
-    clean.write.parquet(f"{out_dir}/clean")
-    quarantine.write.parquet(f"{out_dir}/quarantine")
-    return intake_verdicts(df, CUSTOMER_KEY, CUSTOMER_RULES)
+    rows, verdicts = judged_rows(df, CUSTOMER_KEY, CUSTOMER_RULES)
+    rows.where(F.size("reasons") == 0).drop("reasons").write.parquet(f"{out_dir}/clean")
+    rows.where(F.size("reasons") > 0).write.parquet(f"{out_dir}/quarantine")
+    return verdicts
 
 
 def log_export_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -19,7 +19,7 @@ from spillway.operators.tables import (
     with_identity,
 )
 from spillway.operators.updates import CUSTOMER_UPDATES, merge_updates
-from spillway.plans.validation import intake_split, intake_verdicts
+from spillway.plans.validation import judged_rows
 from spillway.sources.tables import CUSTOMER_UPDATES_SCHEMA, CUSTOMERS_SCHEMA
 
 T0 = dt.datetime(2026, 10, 5)
@@ -50,16 +50,17 @@ def test_intake_verdicts_and_split(spark):
     rules = [ColumnRule("c_nationkey", not_null=True), ColumnRule("c_comment", max_bytes=3)]
     df = spark.createDataFrame([cust(1), cust(1), cust(2, "toolong"), cust(3, nation=None), cust(4, "x"),
                                 cust(4, "y"), cust(5, "é" * 2)], CUSTOMERS_SCHEMA)
-    v = {r["c_custkey"]: (r["status"], r["reasons"], r["n_rows"], r["n_distinct"])
-         for r in intake_verdicts(df, "c_custkey", rules).collect()}
+    df = df.union(spark.createDataFrame([cust(None), cust(None), cust(None, "toolong")], CUSTOMERS_SCHEMA))
+    rows, verdicts = judged_rows(df, "c_custkey", rules)
+    v = {r["c_custkey"]: (r["status"], r["reasons"], r["n_rows"], r["n_distinct"]) for r in verdicts.collect()}
     assert v[1] == ("accepted", [], 2, 1)
     assert v[2] == ("rejected", ["too_long_c_comment"], 1, 1)
     assert v[3] == ("rejected", ["null_c_nationkey"], 1, 1)
     assert v[4] == ("rejected", ["duplicate_key"], 2, 2)
     assert v[5] == ("rejected", ["too_long_c_comment"], 1, 1)   # two 2-byte letters exceed 3 bytes
-    clean, quarantine = intake_split(df, "c_custkey", rules)
-    assert sorted(r["c_custkey"] for r in clean.collect()) == [1]
-    assert sorted(r["c_custkey"] for r in quarantine.collect()) == [2, 3, 4, 4, 5]
+    assert v[None] == ("rejected", ["null_key", "too_long_c_comment"], 3, 2)
+    judged = sorted((r["c_custkey"] or 0, len(r["reasons"])) for r in rows.collect())
+    assert judged == [(0, 1), (0, 2), (1, 0), (2, 1), (3, 1), (4, 1), (4, 1), (5, 1)]
 
 
 def upd(uid, key, column, text=None, binary=None, minutes=0):
