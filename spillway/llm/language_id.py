@@ -23,8 +23,8 @@ from spillway.llm.common import limit_text_batches
 BUCKETS = 1 << 15
 LONGEST = 3
 
-# Texts that training reads at most, about; they are a random share of all
-# labelled ones. Letter statistics hardly change beyond a few thousand.
+# Texts that training reads at most, about, in equal parts for each language; they are
+# a random share of its texts. Letter statistics hardly change beyond a few thousand.
 TRAINING_ROWS = 20_000
 
 UNKNOWN = "und"
@@ -47,7 +47,7 @@ def ngram_buckets(text: str) -> Iterator[np.ndarray]:
     are none if the text has no letter."""
     for start in range(0, len(text), PIECE):
         letters = NOT_LETTERS.sub(" ", text[start:start + PIECE].lower()).strip()
-        if not letters:
+        if not any(map(str.isalpha, letters)):  # other numerals are left
             continue
         codes = np.frombuffer(f" {letters} ".encode("utf-32-le", "replace"), "<u4")
         run = np.zeros(len(codes), np.uint32)
@@ -59,11 +59,12 @@ def ngram_buckets(text: str) -> Iterator[np.ndarray]:
 
 def train(docs: DataFrame, language: str = "lang", text: str = "text", max_rows: int = TRAINING_ROWS,
           seed: int = 11) -> LanguageModel:
-    """A model of the languages named in ``docs``, learned from about
-    ``max_rows`` random rows with a text and a language."""
+    """A model of the languages named in ``docs``, learned from about ``max_rows``
+    random rows with a text and a language; rare languages keep all of theirs."""
     limit_text_batches(docs.sparkSession)
     labelled = docs.select(F.col(language).alias("language"), F.col(text).alias("text")).dropna()
-    share = min(1.0, max_rows / max(labelled.select("language").count(), 1))
+    sizes = {r["language"]: r["count"] for r in labelled.groupBy("language").count().collect()}
+    shares = {name: min(1.0, max_rows / len(sizes) / n) for name, n in sizes.items()}
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
@@ -77,7 +78,7 @@ def train(docs: DataFrame, language: str = "lang", text: str = "text", max_rows:
             yield pa.RecordBatch.from_arrays([pa.array([name] * len(seen), pa.string()), pa.array(seen.astype(np.int32)),
                                               pa.array(total[seen])], names=["language", "bucket", "n"])
 
-    counts = (labelled.sample(share, seed).mapInArrow(count, "language string, bucket int, n long")
+    counts = (labelled.sampleBy("language", shares, seed).mapInArrow(count, "language string, bucket int, n long")
               .groupBy("language", "bucket").agg(F.sum("n").alias("n"))
               .groupBy("language").agg(F.collect_list(F.struct("bucket", "n")).alias("counts")).orderBy("language").collect())
     table = np.ones((BUCKETS, len(counts)))  # add-one smoothing

@@ -12,11 +12,14 @@ from __future__ import annotations
 
 import base64
 import functools
+import itertools
+import json
 import re
 import zlib
 from array import array
 from collections import defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
@@ -44,17 +47,36 @@ BLANK_RUN = re.compile(r"\s\s")
 PIECES = "piece int, start long, length long, ids_crc32 long"
 
 
+@dataclass(frozen=True)
+class Vocabulary:
+    """The content of a rank file, and the special tokens that texts may name."""
+
+    ranks: bytes
+    special: tuple[tuple[str, int], ...] = ()
+
+
+def read_vocabulary(ranks_path: str) -> Vocabulary:
+    """A rank file with the added tokens of the tokenizer file (``.json``) of the same
+    name beside it, if there is one."""
+    described = Path(ranks_path).with_suffix(".json")
+    added = json.loads(described.read_text())["added_tokens"] if described.exists() else []
+    return Vocabulary(Path(ranks_path).read_bytes(), tuple((t["content"], t["id"]) for t in added))
+
+
 @functools.lru_cache(maxsize=2)
-def encoders(ranks: bytes) -> tuple[tiktoken.Encoding, tiktoken.Encoding]:
-    """The tokenizer of a rank file, for texts with runs of blanks and without."""
-    table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines()) if token}
-    return tuple(tiktoken.Encoding(name, pat_str=pattern, mergeable_ranks=table, special_tokens={})
+def encoders(vocabulary: Vocabulary) -> tuple[tiktoken.Encoding, tiktoken.Encoding]:
+    """The tokenizer for texts with runs of blanks and without."""
+    lines = map(bytes.split, vocabulary.ranks.splitlines())
+    table = {base64.b64decode(token): int(rank) for token, rank in lines if token}
+    return tuple(tiktoken.Encoding(name, pat_str=pattern, mergeable_ranks=table, special_tokens=dict(vocabulary.special))
                  for name, pattern in (("runs", PARTS), ("single", PARTS_OF_SINGLE_BLANKS)))
 
 
-def token_ids(text: str, ranks: bytes) -> array:
-    """The ids of a text. Names of special tokens in it are ordinary text."""
-    runs, single = encoders(ranks)
+def token_ids(text: str, vocabulary: Vocabulary) -> array:
+    """The ids of a text. Where it names a special token, it gets that token's id."""
+    runs, single = encoders(vocabulary)
+    if any(name in text for name, _ in vocabulary.special):
+        return array("I", runs.encode(text, allowed_special="all"))
     return array("I", (runs if BLANK_RUN.search(text) else single).encode_ordinary(text))
 
 
@@ -74,13 +96,13 @@ def tokenised_pieces(docs: DataFrame, ranks_path: str, capacity: int, key: str =
     A document's ids end with ``END_OF_DOCUMENT``; a null text has no others.
     """
     limit_text_batches(docs.sparkSession)
-    ranks = docs.sparkSession.sparkContext.broadcast(Path(ranks_path).read_bytes())
+    vocabulary = docs.sparkSession.sparkContext.broadcast(read_vocabulary(ranks_path))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, found = [], []
             for row, value in enumerate(batch.column(1)):
-                ids = token_ids(value.as_py() or "", ranks.value)
+                ids = token_ids(value.as_py() or "", vocabulary.value)
                 ids.append(END_OF_DOCUMENT)
                 data = memoryview(ids).cast("B")
                 for piece, (start, size) in enumerate(pieces_of(len(ids), capacity)):
@@ -157,12 +179,12 @@ def _packed(pieces: DataFrame, columns: list[str], rows: int, turn: int, capacit
         pack, f"{kinds}, sequence_id long, offset long, released boolean"), "packed")
 
 
-def pack_pieces(pieces: DataFrame, capacity: int, rounds: int = 4) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     """``pieces`` (any table with a column ``length`` of 1 to ``capacity``) with
     sequence_id and offset, the gapless place in the sequence."""
     columns = pieces.columns
     done, packed = None, _packed(pieces, columns, pieces.count(), 0, capacity)
-    for turn in range(1, rounds + 1):
+    for turn in itertools.count(1):  # ends, since each turn must save a sequence
         loose = packed.where("released")
         rows, before = loose.agg(F.count("*"), F.count_distinct("sequence_id")).first()
         if not rows:

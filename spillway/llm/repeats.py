@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,9 +31,17 @@ def _found_before(hashes: np.ndarray, owner: np.ndarray) -> np.ndarray:
     return again
 
 
+def row_print(docs: DataFrame, key: str, text: str) -> Column:
+    """What tells apart rows of ``docs`` with the same key: a hash of their text, or
+    zero if no key repeats, which takes no room in a shuffle."""
+    repeated = docs.groupBy(key).count().where(F.col(key).isNotNull() & (F.col("count") > 1))
+    return F.xxhash64(text) if repeated.limit(1).count() else F.lit(0).cast("long")
+
+
 def later_spans(docs: DataFrame, spans: Callable[[pa.RecordBatch], Iterator[tuple[np.ndarray, Spans]]], key: str,
                 text: str, within: bool = True) -> DataFrame:
-    """``key`` and ``cuts``, the ordered later spans of each document with any.
+    """``key``, ``print`` (see row_print) and ``cuts``, the ordered later spans of each
+    row with any.
     Without ``within``, a span is later only if another document has it.
 
     ``spans`` yields, for parts of a batch (key, text), the row numbers and the
@@ -45,19 +53,21 @@ def later_spans(docs: DataFrame, spans: Callable[[pa.RecordBatch], Iterator[tupl
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, (hashes, start, end) in spans(batch):
+                at = pa.array(row)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(row)), pa.array(hashes.view(np.int64)), pa.array(start.astype(np.int32)),
-                     pa.array(end.astype(np.int32)), pa.array(_found_before(hashes, row) if within else np.zeros(len(row), bool))],
-                    names=["key", "span", "start", "end", "again"])
+                    [batch.column(0).take(at), batch.column(2).take(at), pa.array(hashes.view(np.int64)),
+                     pa.array(start.astype(np.int32)), pa.array(end.astype(np.int32)), pa.array(_found_before(hashes, row) if within else np.zeros(len(row), bool))],
+                    names=["key", "print", "span", "start", "end", "again"])
 
     kind = docs.schema[key].dataType.simpleString()
-    found = docs.select(key, text).where(F.col(key).isNotNull() & F.col(text).isNotNull()).mapInArrow(
-        rows, f"key {kind}, span long, start int, end int, again boolean")
+    filled = docs.where(F.col(key).isNotNull() & F.col(text).isNotNull())
+    found = filled.select(key, text, row_print(docs, key, text).alias("print")).mapInArrow(
+        rows, f"key {kind}, print long, span long, start int, end int, again boolean")
     repeated = saved(found.groupBy("span").agg(F.min("key").alias("first"), F.max("key").alias("last"),
                                                F.max("again").alias("twice"))
                      .where("first < last or twice").select("span", "first"), "repeated-spans")
     return (found.join(repeated, "span").where("again or key > first")
-            .groupBy("key").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("cuts"))
+            .groupBy("key", "print").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("cuts"))
             .withColumnRenamed("key", key))
 
 
@@ -95,9 +105,10 @@ def without_spans(docs: DataFrame, cuts: DataFrame, key: str, text: str) -> Data
                                            pa.array(count, pa.int64())], names=["text", "n_removed", "n_spans"])
 
     spans, result = free_name(docs, "cuts"), free_name(docs, "result")
-    own = cuts.select(F.col(key).alias(free_name(docs, "cut_key")), F.col("cuts").alias(spans))
-    joined = docs.join(own, docs[key] == own[own.columns[0]], "left")
+    cut_key, cut_print = free_name(docs, "cut_key"), free_name(docs, "cut_print")
+    own = cuts.select(F.col(key).alias(cut_key), F.col("print").alias(cut_print), F.col("cuts").alias(spans))
+    joined = docs.join(own, (docs[key] == own[cut_key]) & (row_print(docs, key, text) == own[cut_print]), "left")
     joined = joined.withColumn(result, cut_out(F.col(text), F.col(spans)))
     return joined.withColumns({
         "n_bytes": F.coalesce(F.octet_length(text), F.lit(0)).cast("bigint"), "n_removed": F.col(f"{result}.n_removed"),
-        "n_spans": F.col(f"{result}.n_spans"), text: F.col(f"{result}.text")}).drop(spans, result, own.columns[0])
+        "n_spans": F.col(f"{result}.n_spans"), text: F.col(f"{result}.text")}).drop(spans, result, cut_key, cut_print)

@@ -17,20 +17,17 @@ RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
 def tokenizer() -> Tokenizer:
-    found = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    found.encode_special_tokens = True
-    return found
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 def test_ids_equal_those_of_the_tokenizers_library(spark):
     texts = ["", " ", "It's the dog's, we'll see I'M", "a  b   c\n\n d \t e ", "end  ", "x y  z", "naïve Ñandú 東京 😀🏳️‍🌈",
-             "<|endoftext|> 12½ Ⅷ ²", "\x1c a\x1d\x1eb", "tab\tone\nline\rback", "don't  'stop 's", "İ́ é"]
+             "<|endoftext|> 12½ Ⅷ ²", "a  <|endoftext|><|endoftext|>  b <|endoftext",  "\x1c a\x1d\x1eb", "tab\tone\nline\rback", "don't  'stop 's", "İ́ é"]
     rng = random.Random(3)
     texts += ["".join(rng.choice(" \n\tab'sé1.,東 ") for _ in range(60)) for _ in range(500)]
-    with open(RANKS, "rb") as file:
-        ranks = file.read()
+    vocabulary = packing.read_vocabulary(RANKS)
     for text, wanted in zip(texts, tokenizer().encode_batch(texts, add_special_tokens=False), strict=True):
-        assert packing.token_ids(text, ranks).tolist() == wanted.ids, text
+        assert packing.token_ids(text, vocabulary).tolist() == wanted.ids, text
 
 
 def fewest(lengths: tuple[int, ...], capacity: int) -> int:

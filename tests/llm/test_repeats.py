@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
-from spillway.llm import line_windows, sentence_spans, words
+import pytest
+
+from spillway.llm import byte_repeats, line_windows, sentence_spans, words
 
 
 def made_up_words(rng: random.Random, n: int) -> list[str]:
@@ -47,6 +49,19 @@ def test_later_copies_of_three_lines_go(spark):
     assert line_windows.remove_repeated_lines(table.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("remove", [line_windows.remove_repeated_lines, sentence_spans.remove_repeated_passages,
+                                    byte_repeats.remove_earlier_strings])
+def test_rows_that_share_a_key_keep_what_is_theirs(spark, remove):
+    rng = random.Random(11)
+    copied, own = (" ".join(made_up_words(rng, 60)).replace(" ", "\n", 5) for _ in range(2))
+    rows = [(1, copied), (2, copied), (2, own), (2, None), (2, own)]
+    got = remove(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    left = sorted((r.doc_id, bytes(r.text or "", "utf-8") if isinstance(r.text, str | None) else bytes(r.text)) for r in got)
+    assert [t for _, t in left].count(own.encode()) == 2 and (1, copied.encode()) in left
+    assert sum(r.n_removed > 0 for r in got) == 1
+    assert remove(spark.createDataFrame(rows, "doc_id long, text string").limit(0)).count() == 0
+
+
 def test_passages_go_from_later_documents_only(spark):
     rng = random.Random(4)
     passages = [made_up_words(rng, 60) for _ in range(40)]
