@@ -180,7 +180,8 @@ def dataset_proofs(rows: DataFrame, group: str, order: list[str]) -> DataFrame:
     digest, so equal rows may change places without a change of the roots. An
     empty table gives no rows, and a single row is its own root.
     """
-    groups = build_forest(rows.withColumnRenamed(group, "tree"), [*order, "digest"])
+    # Written first, since ordering rows reads them twice and digests may be costly.
+    groups = build_forest(saved(rows.withColumnRenamed(group, "tree"), "digests"), [*order, "digest"])
     whole = build_forest(groups.roots.select(F.lit(0).alias("tree"), F.col("tree").alias("group"), "digest"), ["group"])
     top = whole.roots.select("tree", F.array().cast(PATH).alias("path"), F.col("digest").alias("root"))
     above = with_paths(whole, top).select(F.col("group").alias("tree"), "path", F.col("digest").alias("subroot"), "root")
