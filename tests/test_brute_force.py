@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from spillway.operators.runlog import read_runs
 from spillway.plans import events, loads, scans
 from spillway.sources import read_table
 
@@ -56,5 +57,5 @@ def test_load_variants_count_rows_and_bytes(spark, data_root, scratch):
         assert r["num_of_rows"] == 100 and r["rows_loaded"] == expected_rows
         assert r["payload_bytes"] == expected_rows * sizes[r["picture_id"]]
         assert r["diff_ms"] >= 0
-    history = spark.read.parquet(f"{scratch}/variants/run_log")
+    history = read_runs(spark, f"{scratch}/variants/run_log")
     assert history.count() == read_table(spark, data_dir, "run_log").count() + 4
