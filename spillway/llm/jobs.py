@@ -48,7 +48,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the 50-byte strings that a
     document with a smaller id holds, as a digest."""
-    found = byte_repeats.remove_earlier_strings(documents(spark, data_dir))
+    found = byte_repeats.remove_earlier_strings(documents(spark, data_dir).select("doc_id", "text"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("text", 256).alias("kept_sha256"))
 
 
