@@ -7,14 +7,16 @@ share a part J of their shingles meet in some band with a probability of more
 than 1 - (1 - J)^8, which is 0.999997 at J = 0.8. Short notices have less than
 a window; for them a window is a single shingle, whose MinHash is itself.
 
-What a band retrieves is verified exactly: the text must hold at least
-``LEAST_CONTAINED`` of the wording's shingles.
+Only wordings that a band retrieves are looked at further. They are verified
+exactly: the text must hold at least ``LEAST_CONTAINED`` of the wording's shingles.
 
 All of it runs as built-in Spark expressions.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,17 +58,30 @@ def window_minima(found: Column, step: int) -> Column:
     return F.flatten(F.transform(starts, lambda at: F.slice(F.sort_array(F.slice(found, at, WINDOW)), 1, BANDS)))
 
 
-def wording_bands(spark: SparkSession) -> DataFrame:
-    """What texts are looked up in: value, with each wording that has it as a
-    shingle or (``band``) as a MinHash band. Long wordings have a window at every
-    shingle; for notices each shingle is a band."""
-    texts = [(n, name, text, n >= len(NOTICES)) for n, (name, text) in enumerate([*NOTICES, *GRANTS])]
-    table = spark.createDataFrame(texts, "wording int, license string, text string, long boolean")
-    table = table.withColumn("all", F.array_distinct(shingles(F.col("text"))))
-    table = table.withColumn("n", F.size("all"))
-    minima = table.where("long").select("wording", "license", "n", "long", F.lit(True).alias("band"), F.explode(
-        F.array_distinct(window_minima(shingles(F.col("text")), 1))).alias("value"))
-    return table.select("wording", "license", "n", "long", F.lit(False).alias("band"), F.explode("all").alias("value")).union(minima)
+class Wording(NamedTuple):
+    """A licence wording: its shingles, and the values that retrieve it."""
+    license: str
+    long: bool
+    shingles: list[int]
+    bands: list[int]
+
+
+def wordings(spark: SparkSession) -> list[Wording]:
+    """The wordings of this package. Long ones have a window at every shingle."""
+    texts = [(name, text, n >= len(NOTICES)) for n, (name, text) in enumerate([*NOTICES, *GRANTS])]
+    found = shingles(F.col("text"))
+    rows = spark.createDataFrame(texts, "license string, text string, long boolean").select(
+        "license", "long", F.array_distinct(found), F.array_distinct(F.when(F.col("long"), window_minima(found, 1)).otherwise(found)))
+    return [Wording(*row) for row in rows.collect()]
+
+
+def verified(ours: Column, wording: Wording) -> Column:
+    """license, contained and at_word of a wording in a text's shingles, or null if
+    too few of its shingles are there."""
+    shared = F.array_intersect(F.lit(wording.shingles), ours)
+    return let(shared, lambda both: F.when(F.size(both) >= LEAST_CONTAINED * len(wording.shingles), F.struct(
+        F.lit(wording.license).alias("license"), (F.size(both) / len(wording.shingles)).alias("contained"),
+        (F.array_min(F.transform(both, lambda x: F.array_position(ours, x))) - 1).cast("int").alias("at_word"))))
 
 
 def license_matches(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -76,16 +91,16 @@ def license_matches(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     Null and empty texts hold none; repeated rows and rows with a null key give
     one row per key; other columns are ignored; an empty table gives no rows.
     """
-    ours = docs.select(F.col(key).alias("key"), shingles(F.col(text)).alias("ours"))
-    # One list of shingles and then bands, so that a text is gone through once.
-    values = ours.select("key", F.size("ours").alias("n_ours"), F.concat("ours", window_minima(F.col("ours"), STEP)).alias("all"))
-    values = values.select("key", "n_ours", F.posexplode_outer("all").alias("at", "value"))
-    # The wordings are a fixed list of this package, a few hundred values.
-    found = values.join(F.broadcast(wording_bands(docs.sparkSession)), "value").where((F.col("at") >= F.col("n_ours")) == F.col("band"))
-    each = found.groupBy("key", "wording", "license", "n", "long").agg(
-        F.max("band").alias("retrieved"), F.min(F.when(~F.col("band"), F.col("at"))).alias("at_word"),
-        F.size(F.collect_set(F.when(~F.col("band"), F.col("value")))).alias("shared"))
-    return (each.withColumn("contained", F.col("shared") / F.col("n"))
-            .where((F.col("retrieved") | ~F.col("long")) & (F.col("contained") >= LEAST_CONTAINED))
-            .groupBy("key", "license").agg(F.max("contained").alias("contained"), F.min("at_word").alias("at_word"))
+    known = wordings(docs.sparkSession)
+    values = {long: F.lit(sorted({v for w in known if w.long == long for v in w.bands})) for long in (False, True)}
+
+    def found(ours: Column, bands: Column) -> Column:
+        looked_up = {False: ours, True: bands}
+        each = F.array(*[F.when(F.arrays_overlap(looked_up[w.long], F.lit(w.bands)), verified(ours, w)) for w in known])
+        # Most texts meet no band at all, and are done with after two look-ups.
+        return F.when(F.arrays_overlap(ours, values[False]) | F.arrays_overlap(bands, values[True]), each)
+
+    matches = let(shingles(F.col(text)), lambda ours: let(window_minima(ours, STEP), lambda bands: found(ours, bands)))
+    return (docs.select(F.col(key).alias("key"), F.explode(matches).alias("match")).where("match is not null")
+            .groupBy("key", "match.license").agg(F.max("match.contained").alias("contained"), F.min("match.at_word").alias("at_word"))
             .withColumnRenamed("key", key))
