@@ -285,14 +285,15 @@ def remove_earlier_strings(docs: DataFrame, length: int = LENGTH, key: str = "do
     if not 24 <= length <= 79:
         raise ValueError("length must be 24 to 79")
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    groups = size // block_bytes + 1
+    blocks = size // block_bytes + 1
+    groups = 2 * blocks  # comparing strings takes more room than looking for anchors
     docs = docs.drop("n_bytes", "n_removed", "n_spans").withColumn(text, F.coalesce(F.col(text), F.lit("")).cast("binary"))
     names = [*docs.columns, "n_bytes", "n_removed", "n_spans"]
     row, block = free_name(docs, "row"), free_name(docs, "block")
     kind = docs.schema[key].dataType.simpleString()
     schema = T.StructType([*docs.schema.fields, *(T.StructField(c, T.LongType()) for c in names[-3:])])
     dealt = docs.withColumn(row, F.monotonically_increasing_id())
-    dealt = dealt.withColumn(block, F.pmod(F.xxhash64(row), F.lit(groups)).cast("int")).groupBy(block)
+    dealt = dealt.withColumn(block, F.pmod(F.xxhash64(row), F.lit(blocks)).cast("int")).groupBy(block)
 
     def read(table: pa.Table) -> tuple[Block, int]:
         return Block(table, key, text, row, length), table[block][0].as_py()
