@@ -31,6 +31,13 @@ SMALL_PICTURE_ID = 1
 LARGE_PICTURE_ID = 2
 PLACEHOLDER_LOGO = "X'00'"
 
+# Bytes of pictures that one task attaches and writes. Rows are narrow until they
+# get their picture, so the size of the customer table says little about the work.
+TASK_PICTURE_BYTES = 1 << 30
+
+# Largest picture that is sent whole to every executor.
+BROADCAST_PICTURE_BYTES = 64 << 20
+
 
 def picture_id(small: int) -> int:
     """Library id of the picture a load uses: 0 picks the large one."""
@@ -46,12 +53,17 @@ def with_picture(rows: DataFrame, library: DataFrame, library_id: int) -> DataFr
     """Attach library picture ``library_id`` as ``c_companylogo`` to every row.
 
     A missing library row or a NULL picture attaches nothing and the result
-    is empty.
+    is empty. Rows are dealt out by the bytes they will have with the picture.
     """
     picture = library_value(library, library_id).dropna().withColumnRenamed("blob_binary", "c_companylogo")
-    if picture.count() > 1:
+    sizes = [r[0] for r in picture.select(F.octet_length("c_companylogo")).take(2)]
+    if len(sizes) > 1:
         raise ValueError(f"library id {library_id} is not unique")
-    return with_one_row(rows.drop("c_companylogo"), picture)
+    rows, size = rows.drop("c_companylogo"), sum(sizes)
+    if size > BROADCAST_PICTURE_BYTES:
+        return with_one_row(rows, picture)
+    tasks = 1 + rows.count() * size // TASK_PICTURE_BYTES
+    return with_one_row(rows.repartition(tasks, CUSTOMER_KEY), F.broadcast(picture), copies=1)
 
 
 def rows_to_load(spark: SparkSession, data_dir: str, n: int,

@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import glob
 import os
+import random
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from spillway.operators.appends import append_new_keys, possible_rows, read_loads, write_load
 from spillway.operators.runlog import publish_runs, read_runs, record_run, reserve_run, start_log
 from spillway.plans import builds, loads
 from spillway.sources import read_table
+from spillway.sources.tables import BLOB_LIBRARY_SCHEMA, CUSTOMERS_SCHEMA, RUN_LOG_SCHEMA
 
 
 def scanned_rows(df) -> int:
@@ -106,3 +109,32 @@ def test_demo_table_can_be_built_again(spark, data_root, scratch):
     last = max(rows)
     assert sorted(rows) == [*range(1, last + 1)] and (len(rows[last - 1].c2), len(rows[last].c2)) == (5460, 8000)
     assert spark.read.parquet(f"{scratch}/0/quarantine").where("size(reasons) = 0").isEmpty()
+
+
+def load_tables(spark, folder: str, customers: int, comment_bytes: int, picture_bytes: int) -> str:
+    """Tables of a load, made up: all comments differ and do not compress."""
+    comment = F.concat(*[F.sha2(F.concat_ws("-", "id", F.lit(i)), 256) for i in range(comment_bytes // 64)])
+    row = {"c_custkey": F.col("id") + 1, "c_nationkey": F.lit(1), "c_comment": comment}
+    (spark.range(0, customers, 1, 1).select(*[row.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in CUSTOMERS_SCHEMA])
+     .write.parquet(f"{folder}/customers.parquet"))
+    library = [(2, "large", bytearray(random.Random(1).randbytes(picture_bytes)), None)]
+    spark.createDataFrame(library, BLOB_LIBRARY_SCHEMA).write.parquet(f"{folder}/blob_library.parquet")
+    spark.createDataFrame([], RUN_LOG_SCHEMA).write.parquet(f"{folder}/run_log.parquet")
+    return folder
+
+
+def test_pictures_are_attached_in_tasks_of_bounded_size(spark, scratch):
+    load_tables(spark, scratch, 4_000, 64, 1 << 20)
+    rows, library = read_table(spark, scratch, "customers"), read_table(spark, scratch, "blob_library")
+    assert rows.rdd.getNumPartitions() == 1
+    assert loads.with_picture(rows, library, 2).rdd.getNumPartitions() >= 4
+    assert loads.with_picture(rows, library, 3).count() == 0
+
+
+def test_loaded_pictures_are_not_compared_for_statistics(spark, scratch):
+    load_tables(spark, scratch, 5, 64, 1000)
+    loaded = loads.customer_payload_load(spark, scratch, out_dir=f"{scratch}/out")
+    assert {len(r.c_companylogo) for r in loaded.collect()} == {1000}
+    group = pq.ParquetFile(glob.glob(f"{scratch}/out/target/*/*.parquet")[0]).metadata.row_group(0)
+    has_range = {c["path_in_schema"]: bool(c["statistics"] and c["statistics"]["has_min_max"]) for c in group.to_dict()["columns"]}
+    assert has_range["c_custkey"] and not has_range["c_companylogo"]
