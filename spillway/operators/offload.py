@@ -175,12 +175,21 @@ def write_bucketed(df: DataFrame, table: str, path: str, key: list[str], buckets
 
 
 def write_offload(df: DataFrame, layout: RowLayout, base_path: str, side_path: str, limit: int = ROW_LIMIT,
-                  movable: list[str] | None = None, force: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+                  movable: list[str] | None = None, force: list[str] | None = None,
+                  repeated_lobs: bool = False) -> tuple[DataFrame, DataFrame]:
     """:func:`offload` ``df``, write the base and the side table to their own
-    paths, anywhere, and read both back. No row is sorted or shuffled for it."""
+    paths, anywhere, and read both back. No row is sorted or shuffled for it.
+
+    With ``repeated_lobs``, large objects and overflowed strings get files of
+    their own, at the price of one more scan. Parquet stores equal chunks of a
+    file once, but only until its distinct chunks exceed a small dictionary, which
+    the strings of many rows soon do."""
     parts = offload(df, layout, limit, movable=movable, force=force)
     paths = (base_path, side_path)
-    for part, path in zip(parts, paths, strict=True):
-        part.write.parquet(path)
+    is_lob = F.col("placement") == "lob"
+    parts[0].write.parquet(base_path)
+    (parts[1].where(is_lob) if repeated_lobs else parts[1]).write.parquet(side_path)
+    if repeated_lobs:
+        parts[1].where(~is_lob).write.mode("append").parquet(side_path)
     base, side = (df.sparkSession.read.schema(part.schema).parquet(path) for part, path in zip(parts, paths, strict=True))
     return base, side

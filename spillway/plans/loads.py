@@ -197,7 +197,7 @@ def separate_location_load(spark: SparkSession, data_dir: str, name: str = "sepa
     loaded = with_picture(rows, read_table(spark, data_dir, "blob_library"), picture_id(small))
     start = _now()
     _, side = write_offload(loaded, CUSTOMERS, new_version_path(f"{out_dir}/base"),
-                            new_version_path(side_dir or f"{out_dir}/side"))
+                            new_version_path(side_dir or f"{out_dir}/side"), repeated_lobs=True)
     end = _now()
     record_run(spark, log_path, name, n, start, end)
     return side
@@ -229,7 +229,7 @@ def load_variant_runs(spark: SparkSession, data_dir: str, n: int = 1000, out_dir
                 loaded.write.parquet(f"{target}/base")
                 rows_written = spark.read.parquet(f"{target}/base")
             else:
-                rows_written, _ = write_offload(loaded, CUSTOMERS, f"{target}/base", f"{target}/side")
+                rows_written, _ = write_offload(loaded, CUSTOMERS, f"{target}/base", f"{target}/side", repeated_lobs=True)
             end = _now()
             elapsed_ms = int((time.perf_counter() - t0) * 1000)
             record_run(spark, log_path, variant, n, start, end)

@@ -138,3 +138,13 @@ def test_loaded_pictures_are_not_compared_for_statistics(spark, scratch):
     group = pq.ParquetFile(glob.glob(f"{scratch}/out/target/*/*.parquet")[0]).metadata.row_group(0)
     has_range = {c["path_in_schema"]: bool(c["statistics"] and c["statistics"]["has_min_max"]) for c in group.to_dict()["columns"]}
     assert has_range["c_custkey"] and not has_range["c_companylogo"]
+
+
+def test_a_picture_is_stored_once_per_file_beside_long_comments(spark, scratch):
+    load_tables(spark, scratch, 300, 8064, 400_000)
+    side = loads.separate_location_load(spark, scratch, out_dir=f"{scratch}/out")
+    found = {r.placement: (r.n, r.size) for r in side.groupBy("placement").agg(
+        F.count("*").alias("n"), F.sum(F.octet_length("data")).alias("size")).collect()}
+    assert found == {"lob": (300 * 50, 300 * 400_000), "overflow": (300 * 2, 300 * 8064)}
+    stored = sum(map(os.path.getsize, glob.glob(f"{scratch}/out/side/*/*.parquet")))
+    assert stored < 300 * 8064 + 4 * 400_000
