@@ -16,6 +16,7 @@ from __future__ import annotations
 import re
 from array import array
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -45,7 +46,10 @@ OUTER_MARKS = "".join(map(chr, [*range(33, 48), *range(58, 65), *range(91, 97),
 # Its size is fixed: with more items it lets more windows through to the join.
 FILTER_BITS = 22
 
-KNOWN_WORDS = 100_000
+# Words whose forms a task remembers, about 200 bytes each.
+KNOWN_WORDS = 400_000
+
+PLACEHOLDERS = {form: xxhash.xxh3_64_intdigest(form) | 1 for form in ("<number>", "<unit>", "<name>")}
 
 
 def word_forms(word: str) -> tuple[str, str, str]:
@@ -53,7 +57,7 @@ def word_forms(word: str) -> tuple[str, str, str]:
     units as placeholders, and the same with names as placeholders too."""
     core = word.strip(OUTER_MARKS)
     plain = core.casefold()
-    if NUMBER.fullmatch(core):
+    if core[:1].isdecimal() and NUMBER.fullmatch(core):
         return plain, "<number>", "<number>"
     if plain in UNITS:
         return plain, "<unit>", "<unit>"
@@ -70,9 +74,10 @@ class _Forms(dict):
         self.hashes = array("Q"), array("Q"), array("Q")
 
     def __missing__(self, word: bytes) -> int:
-        forms = word_forms(word.decode("utf-8", "replace"))
-        for place, (hashes, form) in enumerate(zip(self.hashes, forms, strict=True)):
-            hashes.append(xxhash.xxh3_64_intdigest(form) & ~1 | (place > 0 and form[:1] == "<"))
+        plain, typed, named = word_forms(word.decode("utf-8", "replace"))
+        own = xxhash.xxh3_64_intdigest(plain) & ~1
+        for hashes, form in zip(self.hashes, (plain, typed, named), strict=True):
+            hashes.append(own if form is plain else PLACEHOLDERS[form])
         found = self[word] = len(self)
         return found
 
@@ -88,36 +93,36 @@ def template_windows(docs: DataFrame, key: str, text: str, wanted: np.ndarray |
         known, flags = _Forms(), shared.value
         for batch in batches:
             for first, texts in text_chunks(batch):
-                row, at, window, plain, count = [], [], [], [], []
-                for i, data in enumerate(texts, first):
-                    words = data.split()
-                    n = len(words) - WINDOW_WORDS + 1
-                    if n < 1:
-                        continue
-                    if len(known) >= KNOWN_WORDS:
-                        known = _Forms()
-                    numbers = np.fromiter(map(known.__getitem__, words), np.int64, len(words))
-                    forms = [np.frombuffer(hashes, np.uint64)[numbers] for hashes in known.hashes]
-                    starts, before = np.arange(n), None
-                    for templates in forms:
-                        hashes = run_hashes(templates, starts, starts + WINDOW_WORDS)
-                        slots = np.concatenate([[0], np.cumsum((templates & np.uint64(1)).astype(np.int64))])
-                        kept = slots[WINDOW_WORDS:] - slots[:-WINDOW_WORDS] <= WINDOW_WORDS - LEAST_LITERALS
-                        if before is not None:  # the same in both forms
-                            kept &= hashes != before
-                        before = hashes
-                        if flags is not None:
-                            kept &= flags[hashes >> np.uint64(64 - FILTER_BITS)]
-                        for s in np.flatnonzero(kept).tolist():
-                            row.append(i)
-                            at.append(s)
-                            window.append(hashes[s])
-                            plain.append(forms[0][s:s + WINDOW_WORDS].view(np.int64))
-                            count.append(len(words))
+                if len(known) >= KNOWN_WORDS:
+                    known = _Forms()
+                words = [data.split() for data in texts]
+                sizes = np.array([*map(len, words)])
+                ends, of_text = np.cumsum(sizes), np.repeat(np.arange(len(texts)), sizes)
+                # Where a window begins: all its words are of one text.
+                starts = np.flatnonzero(np.arange(len(of_text)) + WINDOW_WORDS <= ends[of_text])
+                if not len(starts):
+                    continue
+                numbers = np.fromiter(map(known.__getitem__, chain.from_iterable(words)), np.int64, len(of_text))
+                forms = [np.frombuffer(hashes, np.uint64)[numbers] for hashes in known.hashes]
+                found, before = [], None
+                for templates in forms:
+                    hashes = run_hashes(templates, starts, starts + WINDOW_WORDS)
+                    slots = np.concatenate([[0], np.cumsum((templates & np.uint64(1)).astype(np.int64))])
+                    kept = slots[starts + WINDOW_WORDS] - slots[starts] <= WINDOW_WORDS - LEAST_LITERALS
+                    if before is not None:  # the same in both forms
+                        kept &= hashes != before
+                    before = hashes
+                    if flags is not None:
+                        kept &= flags[hashes >> np.uint64(64 - FILTER_BITS)]
+                    found.append((starts[kept], hashes[kept]))
+                at, window = map(np.concatenate, zip(*found, strict=True))
+                row = of_text[at]
+                plain = np.lib.stride_tricks.sliding_window_view(forms[0], WINDOW_WORDS)[at].ravel()
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(row, pa.int64())), pa.array(at, pa.int32()),
-                     pa.array(np.array(window, np.uint64).view(np.int64)), pa.array(plain, pa.list_(pa.int64())),
-                     pa.array(count, pa.int32())], names=["key", "at", "window", "plain", "n_words"])
+                    [batch.column(0).take(pa.array(first + row)), pa.array((at - (ends - sizes)[row]).astype(np.int32)),
+                     pa.array(window.view(np.int64)),
+                     pa.ListArray.from_arrays(np.arange(0, len(plain) + 1, WINDOW_WORDS, np.int32), plain.view(np.int64)),
+                     pa.array(sizes[row].astype(np.int32))], names=["key", "at", "window", "plain", "n_words"])
 
     kind = docs.schema[key].dataType.simpleString()
     return docs.select(key, text).mapInArrow(rows, f"key {kind}, at int, window long, plain array<long>, n_words int")

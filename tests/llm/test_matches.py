@@ -87,6 +87,18 @@ def test_inserted_and_dropped_words_do_not_hide_a_copy(spark):
     assert copies(spark, "very " * 15 + "good", ["very " * 8 + "bad"]) == []
 
 
+def test_windows_are_those_of_each_text_by_itself(spark):
+    rng = random.Random(11)
+    texts = [" ".join(rng.choice(["a1", "12", "km", "Tom", "of", "ox,"]) for _ in range(rng.choice([0, 3, 7, 8, 9, 40]))) for _ in range(60)]
+    rows = [*enumerate(texts), (60, None)]
+    windows = lambda rows: sorted(tuple(map(str, r)) for r in decontamination.template_windows(
+        spark.createDataFrame(rows, "k int, t string").coalesce(1), "k", "t").collect())
+    together = windows(rows)
+    assert together and together == sorted(w for part in (rows[:20], rows[20:21], rows[21:]) for w in windows(part))
+    for key, at, _, plain, n_words in together:
+        assert int(at) + 8 <= int(n_words) == len(texts[int(key)].split()) and plain.count(",") == 7
+
+
 def test_licences_are_found_in_any_wording_and_place(spark):
     rng = random.Random(10)
     other = lambda n: " ".join("".join(rng.choice("bcdfgaeiou") for _ in range(6)) for _ in range(n))
